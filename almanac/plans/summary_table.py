@@ -66,3 +66,20 @@ def merge_late(spark: SparkSession, table: str, late_state: DataFrame) -> int:
 
 def read_summary(spark: SparkSession, table: str, label: str = "temp") -> DataFrame:
     return merge.state_to_summary(read_state(spark, table), label)
+
+
+def merge_batch(spark: SparkSession, table: str, batch_id: int, late_state: DataFrame) -> int | None:
+    """Merge one micro-batch's late state exactly once.
+
+    Version ``batch_id + 2`` belongs to micro-batch ``batch_id`` (version 1
+    is the first build).  A replayed micro-batch whose version already
+    committed is skipped, so no late row is applied twice.
+    """
+    target = batch_id + 2
+    versions = committed_versions(spark, table)
+    if versions and versions[-1] >= target:
+        return None
+    current = read_state(spark, table)
+    merged = merge.combine(current, late_state, "full")
+    merged.write.mode("overwrite").parquet(os.path.join(table, f"v{target:06d}"))
+    return target

@@ -60,3 +60,24 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder for one run of one job under the work root; never reused."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED_CONF = "spark.almanac.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Streaming state processors are Python classes of this package; workers
+    unpickle them, so they need the package.  It is zipped into the work
+    root and added with ``addPyFile``, as ``--py-files`` would.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.join(tempfile.mkdtemp(prefix="almanac-pkg-"), "almanac")
+    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(pkg_dir), base_dir="almanac")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")

@@ -19,8 +19,8 @@ from almanac import columns as C
 from almanac.functions import csvtext, numbers
 
 LINE_SCHEMA = "line_id bigint, feed string, line_no int, line string"
-HEADER = "_header"
-FIELDS = "_fields"
+HEADER = "csv_header"
+FIELDS = "csv_fields"
 MAX_BROADCAST_FEEDS = 500_000
 
 
@@ -67,6 +67,7 @@ def typed(
     text_rows: DataFrame,
     overrides: Mapping[str, str] | None = None,
     names: tuple[str, ...] = C.STANDARD_HEADER,
+    keep: tuple[str, ...] = ("line_id", "feed", "line_no"),
 ) -> DataFrame:
     """Type bound text columns by name: four text columns, the rest doubles.
 
@@ -84,8 +85,7 @@ def typed(
             out.append(numbers.lenient_long(c).alias(c))
         else:
             out.append(numbers.lenient_double(c).alias(c))
-    keep = [k for k in ("line_id", "feed", "line_no") if k in text_rows.columns]
-    return text_rows.select(*keep, *out)
+    return text_rows.select(*[k for k in keep if k in text_rows.columns], *out)
 
 
 def scan_lines(lines: DataFrame, overrides: Mapping[str, str] | None = None) -> DataFrame:
