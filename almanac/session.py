@@ -69,8 +69,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per session).
 
     Streaming state processors are Python classes of this package; workers
-    unpickle them, so they need the package.  It is zipped into the work
-    root and added with ``addPyFile``, as ``--py-files`` would.
+    unpickle them, so they need the package.  It is zipped and added with
+    ``addPyFile``, as ``--py-files`` would, for executors; the folder holding
+    it is also put on the Python path of the driver-side runner that checks
+    state schemas.
     """
     if spark.conf.get(_SHIPPED_CONF, "false") == "true":
         return
@@ -79,5 +81,9 @@ def ship_package(spark: SparkSession) -> None:
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     base = os.path.join(tempfile.mkdtemp(prefix="almanac-pkg-"), "almanac")
     archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(pkg_dir), base_dir="almanac")
-    spark.sparkContext.addPyFile(archive)
+    sc = spark.sparkContext
+    sc.addPyFile(archive)
+    parent = os.path.dirname(pkg_dir)
+    current = sc.environment.get("PYTHONPATH", "")
+    sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in (parent, current) if p)
     spark.conf.set(_SHIPPED_CONF, "true")
