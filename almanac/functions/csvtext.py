@@ -54,7 +54,7 @@ def quote_field(text: Column) -> Column:
 def number_text(value: Column) -> Column:
     """A double as CSV text: shortest exact decimal, ``.0`` on whole numbers.
 
-    Null prints empty, NaN prints ``NaN``.  Spark's double-to-string cast is
+    Null stays null (a CSV writer prints it empty), NaN prints ``NaN``.  Spark's double-to-string cast is
     already the shortest round-tripping form; only its exponent notation for
     very large or small magnitudes is expanded here.
     """
@@ -67,4 +67,4 @@ def number_text(value: Column) -> Column:
         s.contains("E"),
         F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", ".0"),
     ).otherwise(plain)
-    return F.when(value.isNull(), F.lit("")).when(F.isnan(value), F.lit("NaN")).otherwise(trimmed)
+    return F.when(F.isnan(value), F.lit("NaN")).otherwise(trimmed)
