@@ -39,8 +39,14 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column | str) -> Column:
-    """``array<string>`` of the line's fields, quotes removed, empties kept."""
-    return F.transform(F.split(_col(line), FIELD_SEPARATOR, -1), unquote)
+    """``array<string>`` of the line's fields, quotes removed, empties kept.
+
+    Most lines hold no double quote; they take a plain split on commas, and
+    only quoted lines pay for the quote-aware pattern.
+    """
+    c = _col(line)
+    quoted = F.transform(F.split(c, FIELD_SEPARATOR, -1), unquote)
+    return F.when(F.instr(c, '"') == 0, F.split(c, ",", -1)).otherwise(quoted)
 
 
 def quote_field(text: Column) -> Column:

@@ -21,6 +21,7 @@ from almanac.functions import csvtext, numbers
 LINE_SCHEMA = "line_id bigint, feed string, line_no int, line string"
 HEADER = "csv_header"
 FIELDS = "csv_fields"
+POS_PREFIX = "_pos_"
 MAX_BROADCAST_FEEDS = 500_000
 
 
@@ -43,24 +44,46 @@ def with_headers(lines: DataFrame, headers: DataFrame | None = None, check_size:
     """Data lines with their feed's header and fields, ``_well_formed`` flagged."""
     if headers is None:
         headers = feed_headers(lines)
+    headers = header_positions(headers)
     if check_size and headers.count() <= MAX_BROADCAST_FEEDS:
         headers = F.broadcast(headers)
     joined = data_lines(lines).join(headers, on="feed", how="inner")
     return joined.withColumn("_well_formed", F.size(FIELDS) == F.size(HEADER))
 
 
+def _position(header: Column, name: str) -> Column:
+    """1-based position of ``name`` in a header, null when it is absent."""
+    return F.nullif(F.array_position(header, F.lit(name)).cast("int"), F.lit(0))
+
+
+def _text_at(pos: Column) -> Column:
+    """The field at ``pos`` of a bound line; empty text and absent are null."""
+    return F.nullif(F.element_at(F.col(FIELDS), pos), F.lit(""))
+
+
+def header_positions(headers: DataFrame, names: tuple[str, ...] = C.STANDARD_HEADER) -> DataFrame:
+    """Headers with each standard name's position, looked up once per feed.
+
+    Binding a line then only indexes its field array, instead of searching
+    the header for every column of every line.
+    """
+    return headers.select("*", *[_position(F.col(HEADER), h).alias(POS_PREFIX + C.snake(h)) for h in names])
+
+
 def field(name: str) -> Column:
     """The text of header column ``name`` on a bound line; empty is null."""
-    pos = F.array_position(F.col(HEADER), F.lit(name))
-    text = F.when(pos > 0, F.element_at(F.col(FIELDS), pos.cast("int")))
-    return F.when(text != "", text)
+    return _text_at(_position(F.col(HEADER), name))
 
 
 def bind_text(bound: DataFrame, names: tuple[str, ...] = C.STANDARD_HEADER) -> DataFrame:
     """Well-formed lines with one text column per standard header name."""
-    return bound.where("_well_formed").select(
-        "line_id", "feed", "line_no", *[field(h).alias(C.snake(h)) for h in names]
-    )
+    have = set(bound.columns)
+
+    def text(h: str) -> Column:
+        pos = POS_PREFIX + C.snake(h)
+        return _text_at(F.col(pos)) if pos in have else field(h)
+
+    return bound.where("_well_formed").select("line_id", "feed", "line_no", *[text(h).alias(C.snake(h)) for h in names])
 
 
 def typed(
