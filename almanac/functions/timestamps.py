@@ -53,12 +53,19 @@ def id_date(mid: Column | str) -> Column:
     return F.when((F.length(m) >= 12) & d.rlike("^[0-9]{8}$"), d)
 
 
+# 1-based start and length of each field in a text matching CLOCK_PATTERN,
+# which fixes every field's width.
+CLOCK_FIELDS = {"month": (1, 2), "day": (4, 2), "year": (7, 4), "hour": (12, 2), "minute": (15, 2), "second": (18, 2), "half": (21, 2)}
+
+
 def _clock_fields(ts: Column | str) -> dict[str, Column]:
+    """Fields of a clock timestamp; meaningful only where ``valid`` holds.
+
+    One pattern test checks the shape; the fields are then fixed-position
+    substrings, so each row runs one regular expression instead of eight.
+    """
     t = _col(ts)
-    part = {
-        name: F.regexp_extract(t, CLOCK_PATTERN, i)
-        for i, name in enumerate(["month", "day", "year", "hour", "minute", "second", "half"], start=1)
-    }
+    part = {name: F.substring(t, start, length) for name, (start, length) in CLOCK_FIELDS.items()}
     hour12 = part["hour"].cast("int")
     hour24 = (hour12 % 12) + F.when(part["half"] == "PM", 12).otherwise(0)
     valid = (
