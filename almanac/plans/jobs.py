@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac import columns as C
-from almanac.operators import audit, coverage, late, merge, prepare, summary
+from almanac.operators import audit, coverage, late, merge, prepare, profile, summary
 from almanac.operators import sequence as sq
 from almanac.plans import stages, summary_table
 from almanac.session import new_work_dir
@@ -166,6 +166,16 @@ def station_coverage(spark: SparkSession, root: str) -> DataFrame:
     return coverage.station_coverage(tables.readings(spark, root))
 
 
+def missing_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per station-day key, the hours of the day no reading covers."""
+    return profile.missing_hours(tables.readings(spark, root))
+
+
+def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and hour of day: readings and mean, low and high air temperature."""
+    return profile.hourly_profile(tables.readings(spark, root))
+
+
 # ---- audits ----------------------------------------------------------------------------
 
 

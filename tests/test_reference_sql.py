@@ -21,14 +21,32 @@ def bag(rows):
     return collections.Counter(tuple(norm(x) for x in r) for r in rows)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def connect(folder):
     con = duckdb.connect()
     for t in ("readings", "late_readings", "reading_lines"):
-        con.execute(f"create view {t} as select * from read_parquet('{os.path.join(sf001, t + '.parquet')}')")
+        con.execute(f"create view {t} as select * from read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(sf001):
+    return connect(sf001)
+
+
+@pytest.fixture(scope="module")
+def odd_root(data_root):
+    """The small tables with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_root):
+    return connect(odd_root)
+
+
 @pytest.mark.parametrize("name", reference_sql.names())
 def test_job_equals_reference_sql(spark, sf001, duck, name):
     df = getattr(jobs, name)(spark, sf001)
@@ -37,6 +55,14 @@ def test_job_equals_reference_sql(spark, sf001, duck, name):
     assert bag(df.collect()) == bag(rel.fetchall())
 
 
+@pytest.mark.parametrize("name", reference_sql.names())
+def test_job_equals_reference_sql_on_odd_rows(spark, odd_root, duck_odd, name):
+    df = getattr(jobs, name)(spark, odd_root)
+    rel = duck_odd.sql(reference_sql.reference_sql(name))
+    assert df.columns == list(rel.columns)
+    assert bag(df.collect()) == bag(rel.fetchall())
+
+
 def test_sorted_summary_order(spark, sf001):
     keys = [(r[1], r[0]) for r in jobs.sorted_summary(spark, sf001).select("station_name", "Date").collect()]
     enc = [tuple(("" if x is None else x).encode("utf-8") for x in k) for k in keys]

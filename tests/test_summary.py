@@ -13,7 +13,7 @@ from almanac.plans import stages
 
 from .conftest import clock_text, measurement_id, reading, readings_df
 
-# The six station-days of the reference's sample: values at 00:00, 01:00,
+# Six station-days (three stations, two dates): values at 00:00, 01:00,
 # 23:00 and the day's other extreme (hour, value); every other hour holds
 # 1.0, which lies strictly inside each day's range.
 GOLDEN_DAYS = [
