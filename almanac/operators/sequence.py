@@ -27,7 +27,7 @@ SEQ = "_seq"
 SEQ_DIGITS = 33
 LINE_DIGITS = 15  # line numbers below 10**15
 ORIGIN_DIGITS = 32  # origin flag sits above 10**32
-MAX_BROADCAST_FILES = 2_000_000
+MAX_BROADCAST_FILES = 500_000  # name and number per file: a broadcast of at most ~40 MB
 _SIGNED_SHIFT = Decimal(2**63)
 
 

@@ -22,7 +22,7 @@ LINE_SCHEMA = "line_id bigint, feed string, line_no int, line string"
 HEADER = "csv_header"
 FIELDS = "csv_fields"
 POS_PREFIX = "_pos_"
-MAX_BROADCAST_FEEDS = 500_000
+MAX_BROADCAST_FEEDS = 100_000  # ~300 bytes of header per feed: a broadcast of at most ~30 MB
 
 
 def feed_headers(lines: DataFrame) -> DataFrame:
