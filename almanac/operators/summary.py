@@ -132,6 +132,22 @@ def min_max(summary: DataFrame, label: str = "temp") -> DataFrame:
     return summary.select(C.STATION, C.DATE, f"min_{label}", f"max_{label}")
 
 
+def widest_ranges(min_max: DataFrame, k: int, label: str = "temp") -> DataFrame:
+    """The ``k`` station-days with the widest range (max minus min).
+
+    Days without a range (no usable value) are left out; equal ranges go to
+    the earlier date text, then station.  ``orderBy().limit()`` runs as a
+    per-task top-k followed by one small merge, never a full sort.
+    """
+    rng = f"range_{label}"
+    return (
+        min_max.withColumn(rng, F.col(f"max_{label}") - F.col(f"min_{label}"))
+        .where(F.col(rng).isNotNull())
+        .orderBy(F.col(rng).desc(), F.col(C.DATE).asc_nulls_first(), F.col(C.STATION).asc_nulls_first())
+        .limit(k)
+    )
+
+
 def sort_by_date_text(summary: DataFrame) -> DataFrame:
     """Date text ascending, then station, both by code point; nulls first."""
     return summary.orderBy(F.col(C.DATE).asc_nulls_first(), F.col(C.STATION).asc_nulls_first())

@@ -62,6 +62,14 @@ def daily_min_max(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+TOP_RANGES = 10
+
+
+def top_daily_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """The ten station-days with the widest daily air temperature range."""
+    return summary.widest_ranges(daily_min_max(spark, root), TOP_RANGES)
+
+
 def daily_first(spark: SparkSession, root: str) -> DataFrame:
     return summary.daily_summary(tables.readings(spark, root)).select(C.STATION, C.DATE, "first_temp")
 

@@ -180,3 +180,17 @@ def test_summary_plan_has_one_exchange_and_no_python(spark):
     assert "SortAggregate" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("HashAggregate") >= 2
+
+
+def test_widest_ranges_top_k_with_ties(spark):
+    rows = [
+        ("A", "01/02/2017", 0.0, 5.0),
+        ("B", "01/01/2017", 1.0, 6.0),  # same range as A, earlier date wins
+        ("C", "01/03/2017", -3.0, 9.0),
+        ("D", "01/03/2017", None, None),  # no range
+        (None, "01/01/2017", 2.0, 2.5),
+    ]
+    mm = spark.createDataFrame(rows, "station_name string, Date string, min_temp double, max_temp double")
+    got = [(r[0], r[1], r[4]) for r in summary.widest_ranges(mm, 3).collect()]
+    assert got == [("C", "01/03/2017", 12.0), ("B", "01/01/2017", 5.0), ("A", "01/02/2017", 5.0)]
+    assert summary.widest_ranges(mm, 10).count() == 4
