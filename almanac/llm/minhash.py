@@ -8,10 +8,11 @@ Candidates whose estimate could belong to a true pair are confirmed on their
 full shingle sets, and confirmed links give the components.
 
 Documents with equal sets are one class, represented by the smallest id.  In a
-bucket of candidates each class is compared with one hub first; only classes
-that this leaves outside the bucket's main component are then compared with
-the others, by their packed bits.  So a group of thousands of near copies is
-joined through its hubs rather than pair by pair.
+bucket of candidates each class is compared with one hub first, the member that
+meets the most others.  Classes that this leaves outside the bucket's main
+component are then compared with all classes around it, block by block.  So a
+group of thousands of near copies is joined through its hubs, and only copies
+too far from a hub cost a pass over their group.
 
 A pair at the similarity limit shares no band with a chance of 5e-8 and is
 turned away by the estimate with one of about 1e-6.
@@ -32,6 +33,8 @@ from almanac.llm.words import chunks, mix, runs, words
 HASHES, BANDS, BITS = 128, 32, 4
 ROWS = HASHES // BANDS
 PACKED = HASHES * BITS // 64
+#: Bytes of text in a block of strays and in a block of the classes they meet.
+STRAY_BLOCK, CLASS_BLOCK = 1 << 18, 1 << 17
 FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 SIGNATURE = "doc_id long, n_shingles long, set_key1 long, set_key2 long, packed array<long>, bands array<long>"
@@ -120,14 +123,56 @@ def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> It
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets reach the similarity."""
-    text = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    both = pairs.join(text.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(text.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(lambda x: _confirmed(x, size, percent), "a long, b long")
 
 
+def _block_links(block: pa.Table, size: int, percent: int) -> pa.Table:
+    """Links of a block's strays with its other texts, from counts of common shingles."""
+    ids, parts = (block.column(c).to_numpy() for c in ("id", "part"))
+    stray = block.column("stray").to_numpy(zero_copy_only=False)
+    shingles, borders = shingle_sets(block.column("text").combine_chunks(), size)
+    count = np.diff(borders)
+    owner = np.repeat(np.arange(len(ids)), count)
+    other = ~stray[owner]
+    order = np.argsort(shingles[other])
+    sorted_shingles, owner = shingles[other][order], owner[other][order]
+    found = []
+    for i in np.flatnonzero(stray):
+        own = shingles[borders[i] : borders[i + 1]]
+        low, high = (np.searchsorted(sorted_shingles, own, side) for side in ("left", "right"))
+        many = high - low
+        at = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
+        common = np.bincount(owner[at], minlength=len(ids))
+        linked = (100 * common >= percent * (count + count[i] - common)) & (parts != parts[i]) & ~stray
+        found += [(min(ids[i], ids[k]), max(ids[i], ids[k])) for k in np.flatnonzero(linked)]
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def stray_links(around: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the strays of each neighbourhood and all its classes of other components.
+
+    ``around(main, id, part)`` lists the classes near the component ``main``;
+    those with another ``part`` are its strays.  Both sides are cut into blocks
+    of bounded text size, and each block of strays meets each block of classes.
+    """
+    sized = around.join(texts.select("id", F.octet_length("text").alias("bytes")), "id")
+    stray = F.col("part") != F.col("main")
+    sizes = sized.groupBy("main").agg(
+        F.ceil(F.sum(F.when(stray, F.col("bytes"))) / STRAY_BLOCK).alias("rows"), F.ceil(F.sum("bytes") / CLASS_BLOCK).alias("columns")
+    )
+    sized = sized.join(sizes.where("rows > 0"), "main")
+    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    strays = sized.where(stray).select("main", "id", "part", block("rows").alias("row"), every("columns").alias("column"), F.lit(True).alias("stray"))
+    classes = sized.select("main", "id", "part", every("rows").alias("row"), block("columns").alias("column"), F.lit(False).alias("stray"))
+    blocks = strays.unionByName(classes).join(texts, "id")
+    return blocks.groupBy("main", "row", "column").applyInArrow(lambda x: _block_links(x, size, percent), "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs(doc_id, text)``.
 
@@ -148,26 +193,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     bits = classes.select("id", "packed")
 
     entries = classes.select("id", F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    entries = stored(entries.join(buckets, "band").select("band", "id", "hub"), "buckets")
+    met = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    entries = stored(entries.join(met, "band"), "buckets")
+    crowd = entries.groupBy("id").agg(F.sum("n").alias("crowd"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(crowd.select("id"), "id", "left_semi")
+    texts = stored(texts, "texts")
+    hubs = entries.join(crowd, "id").groupBy("band").agg(F.max_by("id", F.struct("crowd", "id")).alias("hub"))
     close = agreeing("packed_a", "packed_b") >= least_agreeing(percent)
-    pairs = entries.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    pairs = entries.join(hubs, "band").where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     pairs = pairs.join(bits.toDF("a", "packed_a"), "a").join(bits.toDF("b", "packed_b"), "b").where(close)
-    links = stored(confirmed(stored(pairs.select("a", "b"), "pairs"), docs, size, percent), "links")
-
-    # Classes outside their bucket's main component meet the bucket's other classes.
-    joined = components(links)
-    labelled = entries.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("part"))
-    main = labelled.groupBy("band", "part").agg(F.count("*").alias("n")).groupBy("band")
-    main = main.agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"))
-    mixed = labelled.join(main.where("parts > 1 and n > 2").select("band", "main"), "band").join(bits, "id")
-    mixed = stored(mixed.select("band", "id", "part", "main", "packed"), "mixed")
-    strays = mixed.where("part <> main").select("band", F.col("id").alias("a"), F.col("part").alias("part_a"), F.col("packed").alias("packed_a"))
-    others = mixed.select("band", F.col("id").alias("b"), F.col("part").alias("part_b"), "main", F.col("packed").alias("packed_b"))
-    apart = (F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    more = strays.join(others, "band").where(apart & close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = stored(more.join(links, ["a", "b"], "left_anti"), "pairs")
-    links = links.unionByName(confirmed(more, docs, size, percent))
+    links = stored(confirmed(pairs.select("a", "b"), texts, size, percent), "links")
+
+    # Classes outside their bucket's main component may still link with its other classes.
+    labelled = entries.join(components(links), "id", "left").select("band", "id", F.coalesce("component", "id").alias("part"))
+    parts = labelled.groupBy("band", "part").agg(F.count("*").alias("n")).groupBy("band")
+    parts = parts.agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+    around = labelled.join(parts.where("parts > 1 and n > 2").select("band", "main"), "band").select("main", "id", "part").distinct()
+    links = links.unionByName(stray_links(stored(around, "strays"), texts, size, percent))
 
     # Every document hangs from its class; repeated ids tie their classes together.
     member = sets.select("doc_id", *key).join(classes.select("id", *key), key).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
