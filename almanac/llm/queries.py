@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from almanac.llm.decontamination import benchmark_hits
+from almanac.llm.linededup import without_repeated_lines
 from almanac.llm.minhash import near_duplicates
 from almanac.session import ship_package
 from almanac.sources.tables import read_table
@@ -13,3 +16,22 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of all documents over two-word shingles."""
     ship_package(spark)
     return near_duplicates(read_table(spark, tables, "documents"), size=2)
+
+
+def repeated_line_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents without later copies of runs of lines."""
+    cut = without_repeated_lines(read_table(spark, tables, "documents"))
+    return cut.select("doc_id", "n_lines", "n_lines_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of every document that lie in ten-word windows of benchmark items."""
+    hits = benchmark_hits(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return hits.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.session import new_work_dir
@@ -41,3 +43,26 @@ def components(links: DataFrame) -> DataFrame:
         seen = now
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
+
+
+#: Identify a row by its id and text, so that missing and repeated ids stay apart.
+ROW_KEY = ["row_key1", "row_key2"]
+
+
+def row_keys() -> list:
+    return [F.xxhash64("doc_id", "text").alias("row_key1"), F.hash("text", "doc_id").alias("row_key2")]
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs(doc_id, text)`` with the never-null columns ``ROW_KEY``; equal rows share them."""
+    return docs.select("doc_id", "text", *row_keys())
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Every row as one column ``row``, beside ``ROW_KEY``, so that no column name can clash."""
+    return docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), *row_keys())
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once a row, even where ``use`` repeats it for every element of a list."""
+    return F.transform(F.array(value), use)[0]
