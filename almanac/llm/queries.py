@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from almanac.llm.decontamination import benchmark_hits
 from almanac.llm.linededup import without_repeated_lines
 from almanac.llm.minhash import near_duplicates
+from almanac.llm.sharding import assign_shards
+from almanac.llm.substrings import without_repeated_passages
 from almanac.session import ship_package
 from almanac.sources.tables import read_table
 
@@ -35,3 +37,15 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents without words of twenty-word passages that stand earlier."""
+    ship_package(spark)
+    cut = without_repeated_passages(read_table(spark, tables, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """The shard of every document, each shard holding at most 16 MB of text."""
+    return assign_shards(read_table(spark, tables, "documents"), limit=16 << 20).select("doc_id", "shard", "n_bytes")
