@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.llm.shared import components, stored
-from almanac.llm.words import chunks, mix, runs, words
+from almanac.llm.words import chunks, distinct, mix, runs, words
 
 HASHES, BANDS, BITS = 128, 32, 4
 ROWS = HASHES // BANDS
@@ -51,7 +51,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     sets = []
     for a, b in zip(found.first[:-1], found.first[1:]):
         if b - a >= size:
-            sets.append(np.unique(every[a : b - size + 1]))
+            sets.append(distinct(every[a : b - size + 1]))
         else:
             sets.append(runs(found.hashes[a:b], b - a)[: b - a])
     borders = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int64)

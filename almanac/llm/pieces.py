@@ -156,7 +156,9 @@ def merge_rounds(m: Model, symbols: np.ndarray, word: np.ndarray) -> tuple[np.nd
         keep[at + 1] = False
         place = np.cumsum(keep)[at] - 1
         word, symbols, merged, rank = (x[keep] for x in (word, symbols, merged, rank))
-        touched = np.unique(np.concatenate([place, place[place > 0] - 1]))
+        near = np.zeros(len(symbols) + 1, bool)
+        near[place] = near[place - 1] = True
+        touched = np.flatnonzero(near[:-1])
         after = np.minimum(touched + 1, len(symbols) - 1)
         fresh = np.where((word[touched] == word[after]) & (after > touched), m.pair(symbols[touched], symbols[after]), np.int32(-1))
         merged[touched], rank[touched] = fresh, m.ranks(fresh)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from almanac.llm.decontamination import benchmark_hits
 from almanac.llm.linededup import without_repeated_lines
 from almanac.llm.minhash import near_duplicates
+from almanac.llm.pieces import with_ids_and_text
 from almanac.llm.sharding import assign_shards
 from almanac.llm.substrings import without_repeated_passages
 from almanac.session import ship_package
@@ -49,3 +50,15 @@ def repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """The shard of every document, each shard holding at most 16 MB of text."""
     return assign_shards(read_table(spark, tables, "documents"), limit=16 << 20).select("doc_id", "shard", "n_bytes")
+
+
+def token_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Token count and digests of every document's ids and of the text they decode to."""
+    ship_package(spark)
+    coded = with_ids_and_text(read_table(spark, tables, "documents"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

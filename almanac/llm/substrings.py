@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.llm.words import mix, runs, words
+from almanac.llm.words import distinct, mix, runs, words
 
 WINDOW = 20
 DEPTH = 2
@@ -76,7 +76,7 @@ def _gathered(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _mark(table: pa.Table, blocks: int, width: int) -> pa.Table:
     block = Block(table)
-    cells = np.unique(np.concatenate([block.cells(row, width) + np.uint64(row * width) for row in range(DEPTH)]))
+    cells = distinct(np.concatenate([block.cells(row, width) + np.uint64(row * width) for row in range(DEPTH)]))
     return _messages(table.column("block")[0].as_py(), cells, blocks, DEPTH * width)
 
 
@@ -120,7 +120,7 @@ def _earlier(table: pa.Table) -> pa.Table:
 def _cut(table: pa.Table, answers: pa.Table) -> pa.Table:
     block = Block(table)
     found = block.words
-    elsewhere = np.unique(_gathered(answers)[0]) if answers.num_rows else np.empty(0, np.uint64)
+    elsewhere = distinct(_gathered(answers)[0]) if answers.num_rows else np.empty(0, np.uint64)
     _, first = np.unique(block.hashes, return_index=True)
     gone = np.ones(len(block.hashes), bool)
     gone[first] = np.isin(block.hashes[first], elsewhere)

@@ -92,6 +92,12 @@ def words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(hashes, doc, start, end, first, data)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive entries, one for each start."""
     total = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
