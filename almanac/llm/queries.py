@@ -11,6 +11,7 @@ from almanac.llm.minhash import near_duplicates
 from almanac.llm.pieces import with_ids_and_text
 from almanac.llm.sharding import assign_shards
 from almanac.llm.substrings import without_repeated_passages
+from almanac.llm.vectors import near_vectors
 from almanac.session import ship_package
 from almanac.sources.tables import read_table
 
@@ -62,3 +63,9 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.95 or more."""
+    ship_package(spark)
+    return near_vectors(read_table(spark, tables, "embeddings"))
