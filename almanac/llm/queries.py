@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.decontamination import benchmark_hits
+from almanac.llm.ftrl import in_training
+from almanac.llm.language import languages
 from almanac.llm.linededup import without_repeated_lines
 from almanac.llm.minhash import near_duplicates
 from almanac.llm.pieces import with_ids_and_text
+from almanac.llm.quality import quality_scores
 from almanac.llm.sharding import assign_shards
 from almanac.llm.substrings import without_repeated_passages
+from almanac.llm.toxicity import toxicity_scores
 from almanac.llm.vectors import near_vectors
 from almanac.session import ship_package
 from almanac.sources.tables import read_table
@@ -69,3 +73,25 @@ def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.95 or more."""
     ship_package(spark)
     return near_vectors(read_table(spark, tables, "embeddings"))
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    ship_package(spark)
+    scores = toxicity_scores(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+    return scores.select("doc_id", (~in_training()).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document's text, learned from four fifths of them."""
+    ship_package(spark)
+    found = languages(read_table(spark, tables, "documents"))
+    return found.select("doc_id", (~in_training()).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document by two co-trained views; good from a score of 0.5."""
+    ship_package(spark)
+    scores = quality_scores(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+    good = (F.col("quality_score") >= 0.5).cast("int")
+    return scores.select("doc_id", (~in_training()).alias("held_out"), F.col("quality_score").alias("score"), good.alias("predicted"))

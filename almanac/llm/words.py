@@ -63,12 +63,16 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[borders[0] : borders[-1]], borders - borders[0]
 
 
-def words(texts: pa.Array, lower: bool = False) -> Words:
-    """All words of a text column, split at blanks; ``lower`` folds A-Z first."""
+#: Blanks, ASCII punctuation and control characters.
+BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
+
+def words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = BLANKS) -> Words:
+    """All words of a text column, split at the bytes marked in ``breaks``; ``lower`` folds A-Z first."""
     data, borders = buffers(texts)
     if lower:
         data = LOWER[data]
-    inside = ~BLANKS[data]
+    inside = ~breaks[data]
     n = len(data)
     if not inside.any():
         empty = np.empty(0, np.int64)
