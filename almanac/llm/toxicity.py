@@ -50,7 +50,7 @@ def toxicity_weights(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     sample = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(labelled, "label", SAMPLE)), "doc_id")
     rows = sample.select("text", F.col("label").cast("int")).mapInArrow(_features, "label int, features array<int>").toArrow()
     lists = [x.values.to_numpy() for x in rows.column("features")]
-    weights = train(lists, None, rows.column("label").to_numpy(), 2, SIZE)
+    weights = train(lists, None, rows.column("label").to_numpy(), 2, SIZE, rate=1.0, l1=3.0, epochs=6)
     return weights[:, 1] - weights[:, 0]
 
 
