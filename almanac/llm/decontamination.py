@@ -50,24 +50,21 @@ def prefix_tokens(windows: DataFrame, docs: DataFrame) -> DataFrame:
     return chosen.select("window", "items", "rarest.token", "rarest.place")
 
 
-def hits_by_row(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
-    """``hit_words`` and ``item_ids`` by row key, for the keyed documents that have hits."""
-    windows = stored(prefix_tokens(stored(item_windows(items, size), "windows"), docs), "windows")
-    words = docs.select(*ROW_KEY, F.posexplode(word_list("text")).alias("at", "word"))
+def with_candidates(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """The packed rows with ``maybe``: where windows could stand, null where no prefix token does."""
+    own = keyed(docs)
+    windows = stored(prefix_tokens(stored(item_windows(items, size), "windows"), own), "windows")
+    words = own.select(*ROW_KEY, F.posexplode(word_list("text")).alias("at", "word"))
     start = F.col("at") - F.col("place")
     maybe = words.withColumn("token", F.lower("word")).join(windows, "token").where(start >= 0)
     maybe = maybe.groupBy(*ROW_KEY).agg(F.collect_set(F.struct(start.alias("start"), "window", "items")).alias("maybe"))
+    return packed(docs).join(stored(maybe, "candidates"), ROW_KEY, "left")
 
-    def holds(words: Column, x: Column) -> Column:
-        length = F.size(x["window"])
-        return (x["start"] + length <= F.size(words)) & (F.slice(words, x["start"] + 1, length) == x["window"])
 
-    found = docs.join(stored(maybe, "candidates"), ROW_KEY)
-    found = found.select(*ROW_KEY, once(folded(word_list("text")), lambda words: F.filter("maybe", lambda x: holds(words, x))).alias("found"))
-    found = found.where(F.size("found") > 0)
-    listed = lambda part: F.array_sort(F.array_distinct(F.flatten(F.transform("found", part))))
-    places = listed(lambda x: F.sequence(x["start"], x["start"] + F.size(x["window"]) - 1))
-    return found.select(*ROW_KEY, places.alias("hit_words"), listed(lambda x: x["items"]).alias("item_ids")).dropDuplicates(ROW_KEY)
+def holds(words: Column, x: Column) -> Column:
+    """Whether the candidate ``x`` is really there: room for its window, and the same words."""
+    length = F.size(x["window"])
+    return (x["start"] + length <= F.size(words)) & (F.slice(words, x["start"] + 1, length) == x["window"])
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
@@ -81,15 +78,23 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFra
     item without ``item_id`` still marks words but is not listed.  Other columns
     are ignored.
     """
-    docs = keyed(docs)
-    n_words = F.coalesce(F.size(word_list("text")), F.lit(0)).cast("long")
-    counted = docs.select("doc_id", *ROW_KEY, n_words.alias("n_words"))
-    none = lambda kind: F.array().cast(f"array<{kind}>")
-    return counted.join(hits_by_row(docs, items, size), ROW_KEY, "left").select(
-        "doc_id", "n_words", F.coalesce("hit_words", none("int")).alias("hit_words"), F.coalesce("item_ids", none("string")).alias("item_ids")
+    rows = with_candidates(docs.select("doc_id", "text"), items, size)
+
+    def judged(words: Column) -> Column:
+        found = F.when(F.col("maybe").isNotNull(), F.filter("maybe", lambda x: holds(folded(words), x)))
+        return F.struct(F.size(words).alias("n"), found.alias("found"))
+
+    rows = rows.select("row.doc_id", once(word_list("row.text"), judged).alias("judged"))
+    n_words = F.greatest(F.coalesce("judged.n", F.lit(0)), F.lit(0)).cast("long")
+    listed = lambda part, kind: F.coalesce(
+        F.array_sort(F.array_distinct(F.flatten(F.transform("judged.found", part)))), F.array().cast(f"array<{kind}>")
     )
+    places = listed(lambda x: F.sequence(x["start"], x["start"] + F.size(x["window"]) - 1), "int")
+    return rows.select("doc_id", n_words.alias("n_words"), places.alias("hit_words"), listed(lambda x: x["items"], "string").alias("item_ids"))
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     """The rows that hold no window of a benchmark item, with all their columns."""
-    return packed(docs).join(hits_by_row(keyed(docs), items, size), ROW_KEY, "left_anti").select("row.*")
+    found = once(folded(word_list("row.text")), lambda words: F.exists("maybe", lambda x: holds(words, x)))
+    rows = with_candidates(docs, items, size)
+    return rows.where(F.col("maybe").isNull() | ~F.when(F.col("maybe").isNotNull(), found)).select("row.*")
