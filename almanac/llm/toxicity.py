@@ -1,8 +1,9 @@
 """Toxicity scores from a sparse logistic regression over hashed word n-grams.
 
-Features are a text's words, pairs of neighbours and pairs with one word between
-them (skip-grams), hashed to ``SIZE`` numbers.  Training keeps few weights, and
-only those go to the tasks.
+Features are a text's words, the beginnings of its words (which inflected forms
+share), pairs of neighbours and pairs with one word between them (skip-grams),
+hashed to ``SIZE`` numbers.  Training keeps few weights, and only those go to the
+tasks.
 """
 
 from __future__ import annotations
@@ -15,18 +16,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.llm.ftrl import bounded_sample, in_training, train
-from almanac.llm.words import BREAKS, STEP, chunks, distinct, mix, words
+from almanac.llm.words import BREAKS, BYTE_CODES, STEP, Words, chunks, distinct, mix, words
 
 SIZE = 1 << 20
 #: Labelled documents that training reads, for each label.
 SAMPLE = 4000
+#: Bytes of the word beginnings that are features of their own.
+STEMS = (4, 6, 8)
+
+
+def stem_hashes(found: Words) -> list[np.ndarray]:
+    """A hash of each word's beginning, for every length in ``STEMS``."""
+    total, hashes = np.zeros(len(found.start), np.uint64), []
+    for k in range(max(STEMS) if len(total) else 0):
+        at = np.minimum(found.start + k, found.end - 1)
+        total = total * STEP + np.where(found.start + k < found.end, BYTE_CODES[found.data[at]], np.uint64(0))
+        if k + 1 in STEMS:
+            hashes.append(mix(total))
+    return hashes
 
 
 def hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """``(text, feature)`` for every word, neighbour pair and skip-gram; feature 0 is everyone's."""
+    """``(text, feature)`` for every word, word beginning, neighbour pair and skip-gram; feature 0 is everyone's."""
     found = words(texts, lower=True, breaks=BREAKS)
-    doc, name = [np.arange(len(texts)), found.doc], [np.zeros(len(texts), np.int64), None]
-    name[1] = (found.hashes % np.uint64(SIZE - 1)).astype(np.int64) + 1
+    doc, name = [np.arange(len(texts))], [np.zeros(len(texts), np.int64)]
+    for hashes in (found.hashes, *stem_hashes(found)):
+        doc.append(found.doc)
+        name.append((hashes % np.uint64(SIZE - 1)).astype(np.int64) + 1)
     for gap in (1, 2):
         same = found.doc[gap:] == found.doc[:-gap]
         pair = mix(found.hashes[:-gap] * STEP + found.hashes[gap:] + np.uint64(gap))[same]
@@ -50,7 +66,12 @@ def toxicity_weights(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     sample = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(labelled, "label", SAMPLE)), "doc_id")
     rows = sample.select("text", F.col("label").cast("int")).mapInArrow(_features, "label int, features array<int>").toArrow()
     lists = [x.values.to_numpy() for x in rows.column("features")]
-    weights = train(lists, None, rows.column("label").to_numpy(), 2, SIZE, rate=1.0, l1=3.0, epochs=6)
+    label = rows.column("label").to_numpy()
+    # The rarer label's rows repeat until they are about half as many as the other's.
+    own = [np.flatnonzero(label == k) for k in (0, 1)]
+    own = [np.tile(x, max(1, round(len(y) / max(1, len(x)) / 2))) for x, y in (own, own[::-1])]
+    order = np.concatenate(own)
+    weights = train([lists[i] for i in order], None, label[order], 2, SIZE, rate=1.0, l1=8.0, epochs=3)
     return weights[:, 1] - weights[:, 0]
 
 
