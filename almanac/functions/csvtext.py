@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the line end.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, read from the left; a quote that is never
+# closed takes the rest of the line into its field.
+FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -45,32 +46,24 @@ def split_fields(line: Column | str) -> Column:
     only quoted lines pay for the quote-aware pattern.
     """
     c = _col(line)
-    quoted = F.transform(F.split(c, FIELD_SEPARATOR, -1), unquote)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(FIELD), F.lit(1)), unquote)
     return F.when(F.instr(c, '"') == 0, F.split(c, ",", -1)).otherwise(quoted)
 
 
-def quote_field(text: Column) -> Column:
-    """A field as CSV text: quoted when it holds a comma, quote or line break."""
-    needs = text.rlike('[,"\r\n]')
-    return F.when(
-        needs, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    ).otherwise(text)
-
-
 def number_text(value: Column) -> Column:
     """A double as CSV text: shortest exact decimal, ``.0`` on whole numbers.
 
-    Null stays null (a CSV writer prints it empty), NaN prints ``NaN``.  Spark's double-to-string cast is
-    already the shortest round-tripping form; only its exponent notation for
-    very large or small magnitudes is expanded here.
+    Null stays null (a CSV writer prints it empty), NaN prints ``NaN``.
+    Spark's double-to-string cast is already the shortest round-tripping form;
+    for very large or small magnitudes it has an exponent (``-1.25E-4``), and
+    the decimal point is then moved within its digits.
     """
     s = value.cast("string")
-    plain = F.when(
-        s.contains("E"),
-        F.regexp_replace(F.format_number(value.cast("decimal(38,18)"), 18), ",", ""),
-    ).otherwise(s)
-    trimmed = F.when(
-        s.contains("E"),
-        F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", ".0"),
-    ).otherwise(plain)
-    return F.when(F.isnan(value), F.lit("NaN")).otherwise(trimmed)
+    part = lambda k: F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z", k)
+    digits = F.concat(part(2), F.regexp_replace(part(3), r"^0\z", ""))
+    power = part(4).try_cast("int")
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    rest = F.substring(whole, power + 2, F.length(whole))
+    large = F.concat(part(1), F.left(whole, power + 1), F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(~s.contains("E"), s).when(power < 0, small).otherwise(large)

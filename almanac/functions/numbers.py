@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Optional sign and digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +29,7 @@ def is_number(text: Column | str) -> Column:
 def lenient_double(text: Column | str) -> Column:
     """The text as a double, or null when it is empty or not a number."""
     t = _col(text)
-    return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def lenient_long(text: Column | str) -> Column:
@@ -43,6 +43,6 @@ def strict_double(text: Column | str, what: str = "value") -> Column:
     t = _col(text)
     return (
         F.when(t.isNull() | (t == ""), F.lit(None).cast("double"))
-        .when(t.rlike(NUMBER_PATTERN), t.cast("double"))
+        .when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
         .otherwise(F.raise_error(F.concat(F.lit(f"not a number in {what}: "), t)).cast("double"))
     )

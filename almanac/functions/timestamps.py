@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a clock timestamp: MM/dd/yyyy hh:mm:ss AM|PM.
-CLOCK_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)$"
+CLOCK_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,7 +37,7 @@ def id_time_of_day(mid: Column | str) -> Column:
     characters are not all ASCII digits.
     """
     tail = F.right(_col(mid), F.lit(4))
-    return F.when(tail.rlike("^[0-9]{4}$"), tail.cast("long"))
+    return F.when(tail.rlike("^[0-9]{4}\\z"), tail.try_cast("long"))
 
 
 def station_day_key(mid: Column | str) -> Column:
@@ -50,7 +50,7 @@ def id_date(mid: Column | str) -> Column:
     """The eight characters before the ID's time, when they are all digits."""
     m = _col(mid)
     d = F.substring(F.left(m, F.greatest(F.length(m) - 4, F.lit(0))), -8, 8)
-    return F.when((F.length(m) >= 12) & d.rlike("^[0-9]{8}$"), d)
+    return F.when((F.length(m) >= 12) & d.rlike("^[0-9]{8}\\z"), d)
 
 
 # 1-based start and length of each field in a text matching CLOCK_PATTERN,
@@ -66,18 +66,18 @@ def _clock_fields(ts: Column | str) -> dict[str, Column]:
     """
     t = _col(ts)
     part = {name: F.substring(t, start, length) for name, (start, length) in CLOCK_FIELDS.items()}
-    hour12 = part["hour"].cast("int")
+    hour12 = part["hour"].try_cast("int")
     hour24 = (hour12 % 12) + F.when(part["half"] == "PM", 12).otherwise(0)
     valid = (
         t.rlike(CLOCK_PATTERN)
         & hour12.between(1, 12)
         & F.try_make_timestamp_ntz(
-            part["year"].cast("int"),
-            part["month"].cast("int"),
-            part["day"].cast("int"),
+            part["year"].try_cast("int"),
+            part["month"].try_cast("int"),
+            part["day"].try_cast("int"),
             hour24,
-            part["minute"].cast("int"),
-            part["second"].cast("int"),
+            part["minute"].try_cast("int"),
+            part["second"].try_cast("int"),
         ).isNotNull()
     )
     return {**part, "hour24": hour24, "valid": valid}
@@ -90,7 +90,7 @@ def clock_seconds(ts: Column | str) -> Column:
     read as ``MM/dd/yyyy hh:mm:ss AM|PM`` or names an impossible date/time.
     """
     f = _clock_fields(ts)
-    secs = f["hour24"] * 3600 + f["minute"].cast("int") * 60 + f["second"].cast("int")
+    secs = f["hour24"] * 3600 + f["minute"].try_cast("int") * 60 + f["second"].try_cast("int")
     return F.when(f["valid"], secs.cast("long"))
 
 
@@ -102,7 +102,7 @@ def clock_hhmm(ts: Column | str) -> Column:
     """
     f = _clock_fields(ts)
     hour = F.when(f["hour24"] == 0, 24).otherwise(f["hour24"])
-    return F.when(f["valid"], (hour * 100 + f["minute"].cast("int")).cast("long"))
+    return F.when(f["valid"], (hour * 100 + f["minute"].try_cast("int")).cast("long"))
 
 
 def clock_date(ts: Column | str) -> Column:
@@ -114,13 +114,13 @@ def clock_date(ts: Column | str) -> Column:
 def calendar_date(date_txt: Column | str) -> Column:
     """A ``MM/dd/yyyy`` date text as a date; null when it does not read so."""
     d = _col(date_txt)
-    m = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+    m = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
     return F.when(
         d.rlike(m),
         F.try_make_timestamp_ntz(
-            F.regexp_extract(d, m, 3).cast("int"),
-            F.regexp_extract(d, m, 1).cast("int"),
-            F.regexp_extract(d, m, 2).cast("int"),
+            F.regexp_extract(d, m, 3).try_cast("int"),
+            F.regexp_extract(d, m, 1).try_cast("int"),
+            F.regexp_extract(d, m, 2).try_cast("int"),
             F.lit(0),
             F.lit(0),
             F.lit(0),

@@ -34,14 +34,16 @@ def summary_csv_job(
     label: str | None = None,
     order: str = summary.ID_ORDER,
 ) -> DataFrame:
-    """Summarise, sort by Date text then station, write headed CSV, read it back.
+    """Summarise, sort by Date text then station and write headed CSV; returns the summary.
 
-    The measure is checked against the schema before any row is read.
+    The measure is checked against the schema before any row is read.  The
+    rows returned are the computed ones: CSV text cannot tell an empty name
+    from a missing one.
     """
     prepare.check_measure(readings.columns, measure)
     result = summary.sort_by_date_text(summary.daily_summary(readings, measure, order=order, label=label))
     sinks.write_summary_csv(result, out_dir, summary.header_label(measure, label))
-    return sinks.read_summary_csv(spark, out_dir, summary.label_for(measure, label))
+    return result
 
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -263,6 +265,8 @@ def lines_summary(rows: DataFrame, measure: str = C.DEFAULT_MEASURE, order: str
 
 
 def lines_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily air temperature summary of all feeds; every header must have the measure."""
+    L.require_measure(tables.reading_lines(spark, root))
     return lines_summary(csv_scan(spark, root))
 
 
@@ -272,6 +276,7 @@ def strict_file_summary(spark: SparkSession, root: str) -> DataFrame:
     The summary is written to a staging folder and only renamed into place
     after the write commits, so a failed run leaves no output folder.
     """
+    L.require_measure(tables.reading_lines(spark, root))
     measure_header = C.HEADER_OF[C.DEFAULT_MEASURE]
     bound = L.bind_text(L.with_headers(tables.reading_lines(spark, root)))
     rows = L.typed(bound.withColumn(C.DEFAULT_MEASURE, L.numbers.strict_double(C.DEFAULT_MEASURE, measure_header)), {C.DEFAULT_MEASURE: "string"})

@@ -1,8 +1,9 @@
 """A daily summary table maintained by merging late readings.
 
 The table holds mergeable state (see :mod:`almanac.operators.merge`) in
-numbered version folders.  A merge computes the next version from the
-current one and the late rows' state and writes it beside the old version;
+numbered version folders, named after the micro-batch they merged if there was
+one.  A merge computes the next version from the current one and the late rows'
+state and writes it beside the old version;
 readers take the highest version whose write committed (Spark's
 ``_SUCCESS`` marker).  A merge that fails midway leaves no committed
 version, so the table is unchanged.  Station-days without late rows are
@@ -13,12 +14,14 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.operators import merge
 
-_VERSION = re.compile(r"^v(\d{6})$")
+# Version number, then the micro-batch merged by it, then a name of its own for each attempt.
+_VERSION = re.compile(r"^v(\d+)(?:-batch(\d+))?-[0-9a-f]+$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,7 +30,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
+def committed_versions(spark: SparkSession, table: str) -> list[tuple[int, int | None, str]]:
+    """``(version, micro-batch, folder name)`` of every committed version, oldest first."""
     fs, root, jvm = _fs(spark, table)
     if not fs.exists(root):
         return []
@@ -35,22 +39,23 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     for st in fs.listStatus(root):
         m = _VERSION.match(st.getPath().getName())
         if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+            out.append((int(m[1]), int(m[2]) if m[2] else None, m[0]))
+    return sorted(out, key=lambda v: v[0])
 
 
 def read_state(spark: SparkSession, table: str) -> DataFrame:
     versions = committed_versions(spark, table)
     if not versions:
         raise FileNotFoundError(f"no committed version of summary table {table}")
-    return spark.read.parquet(os.path.join(table, f"v{versions[-1]:06d}"))
+    return spark.read.parquet(os.path.join(table, versions[-1][2]))
 
 
-def write_version(spark: SparkSession, table: str, state: DataFrame) -> int:
+def write_version(spark: SparkSession, table: str, state: DataFrame, batch_id: int | None = None) -> int:
     versions = committed_versions(spark, table)
-    nxt = (versions[-1] if versions else 0) + 1
-    state.write.mode("errorifexists").parquet(os.path.join(table, f"v{nxt:06d}"))
-    return nxt
+    number = (versions[-1][0] if versions else 0) + 1
+    batch = "" if batch_id is None else f"-batch{batch_id}"
+    state.write.parquet(os.path.join(table, f"v{number:06d}{batch}-{uuid.uuid4().hex[:12]}"))
+    return number
 
 
 def build(spark: SparkSession, table: str, state: DataFrame) -> int:
@@ -58,28 +63,21 @@ def build(spark: SparkSession, table: str, state: DataFrame) -> int:
     return write_version(spark, table, state)
 
 
-def merge_late(spark: SparkSession, table: str, late_state: DataFrame) -> int:
+def merge_late(spark: SparkSession, table: str, late_state: DataFrame, batch_id: int | None = None) -> int:
     """Merge late rows' state by (station_name, Date), updating or inserting."""
-    current = read_state(spark, table)
-    return write_version(spark, table, merge.combine(current, late_state, "full"))
-
-
-def read_summary(spark: SparkSession, table: str, label: str = "temp") -> DataFrame:
-    return merge.state_to_summary(read_state(spark, table), label)
+    return write_version(spark, table, merge.combine(read_state(spark, table), late_state, "full"), batch_id)
 
 
 def merge_batch(spark: SparkSession, table: str, batch_id: int, late_state: DataFrame) -> int | None:
     """Merge one micro-batch's late state exactly once.
 
-    Version ``batch_id + 2`` belongs to micro-batch ``batch_id`` (version 1
-    is the first build).  A replayed micro-batch whose version already
-    committed is skipped, so no late row is applied twice.
+    A replayed micro-batch that a committed version already holds is skipped;
+    merges made outside the stream don't count as micro-batches.
     """
-    target = batch_id + 2
-    versions = committed_versions(spark, table)
-    if versions and versions[-1] >= target:
+    if any(batch == batch_id for _, batch, _ in committed_versions(spark, table)):
         return None
-    current = read_state(spark, table)
-    merged = merge.combine(current, late_state, "full")
-    merged.write.mode("overwrite").parquet(os.path.join(table, f"v{target:06d}"))
-    return target
+    return merge_late(spark, table, late_state, batch_id)
+
+
+def read_summary(spark: SparkSession, table: str, label: str = "temp") -> DataFrame:
+    return merge.state_to_summary(read_state(spark, table), label)

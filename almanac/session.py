@@ -45,6 +45,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra:
     return spark
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, which the stateful processors need; takes effect at the next stream start."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(key, RECOMMENDED_CONF[key])
+
+
 def work_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a fresh one if unset."""
     root = spark.conf.get(CHECKPOINT_CONF, None)

@@ -3,9 +3,9 @@
 Each feed is one CSV upload: its line 1 is the header, the other non-blank
 lines are data.  Feeds may order or extend their columns differently, so
 fields are bound by each feed's own header.  Headers are one row per feed;
-they are joined to the data lines by feed.  When their checked count is
-small they are broadcast, otherwise the join shuffles on feed and adaptive
-execution splits a feed that holds a large share of the lines.
+they are joined to the data lines by feed.  Adaptive execution sends them to
+every task where they measure small, and otherwise splits a feed that holds a
+large share of the lines.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ LINE_SCHEMA = "line_id bigint, feed string, line_no int, line string"
 HEADER = "csv_header"
 FIELDS = "csv_fields"
 POS_PREFIX = "_pos_"
-MAX_BROADCAST_FEEDS = 100_000  # ~300 bytes of header per feed: a broadcast of at most ~30 MB
 
 
 def feed_headers(lines: DataFrame) -> DataFrame:
@@ -40,13 +39,11 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_headers(lines: DataFrame, headers: DataFrame | None = None, check_size: bool = True) -> DataFrame:
+def with_headers(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines with their feed's header and fields, ``_well_formed`` flagged."""
     if headers is None:
         headers = feed_headers(lines)
     headers = header_positions(headers)
-    if check_size and headers.count() <= MAX_BROADCAST_FEEDS:
-        headers = F.broadcast(headers)
     joined = data_lines(lines).join(headers, on="feed", how="inner")
     return joined.withColumn("_well_formed", F.size(FIELDS) == F.size(HEADER))
 
@@ -147,6 +144,14 @@ def unknown_measure_feeds(lines: DataFrame, measure: str) -> DataFrame:
     return measure_check(lines, [measure]).where(~F.col("known")).select("feed")
 
 
+def require_measure(lines: DataFrame, measure: str = C.DEFAULT_MEASURE) -> None:
+    """Stop before any data line is read when a feed's header lacks ``measure``."""
+    header = C.HEADER_OF.get(measure, measure)
+    feeds = [r["feed"] for r in unknown_measure_feeds(lines, header).limit(3).collect()]
+    if feeds:
+        raise ValueError(f"measure {header!r} is missing from the header of feed {', '.join(map(str, feeds))}")
+
+
 def header_check(lines: DataFrame, standard: tuple[str, ...] = C.STANDARD_HEADER) -> DataFrame:
     """Per feed: field count, standard order, missing and extra names."""
     std = F.array(*[F.lit(h) for h in standard])
