@@ -81,7 +81,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFra
     rows = with_candidates(docs.select("doc_id", "text"), items, size)
 
     def judged(words: Column) -> Column:
-        found = F.when(F.col("maybe").isNotNull(), F.filter("maybe", lambda x: holds(folded(words), x)))
+        found = F.when(F.col("maybe").isNotNull(), once(folded(words), lambda own: F.filter("maybe", lambda x: holds(own, x))))
         return F.struct(F.size(words).alias("n"), found.alias("found"))
 
     rows = rows.select("row.doc_id", once(word_list("row.text"), judged).alias("judged"))
