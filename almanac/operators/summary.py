@@ -168,6 +168,15 @@ def sort_by_calendar(summary: DataFrame) -> DataFrame:
     )
 
 
+def stations_side_by_side(summary: DataFrame) -> DataFrame:
+    """One row per Date with every station's summary in a list, by station name, null first.
+
+    A list has one entry per station of that date, never one per reading.
+    """
+    entry = F.struct(*[c for c in summary.columns if c != C.DATE])
+    return summary.groupBy(C.DATE).agg(F.sort_array(F.collect_list(entry)).alias("stations"))
+
+
 def union_summaries(parts: dict[str, DataFrame], source_col: str = "source") -> DataFrame:
     """Append summaries by column name, tagging each with its source.
 

@@ -1,7 +1,7 @@
 """Named jobs over a folder of tables.
 
 Each function takes a session and the folder holding ``readings``,
-``late_readings`` and ``reading_lines`` (as Parquet), runs the whole job
+``late_readings``, ``logger_readings`` and ``reading_lines`` (as Parquet), runs the whole job
 over every row, and returns the result as a DataFrame.  Jobs that must
 write output (CSV folders, quarantine and summary tables) write it under a
 fresh folder in the session's work area and return what they wrote.
@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac import columns as C
-from almanac.operators import audit, coverage, late, merge, prepare, profile, summary
+from almanac.operators import audit, bounds, coverage, current, late, merge, monthly, outages, prepare, profile, summary
 from almanac.operators import sequence as sq
 from almanac.plans import stages, summary_table
 from almanac.session import new_work_dir
 from almanac.sources import lines as L
-from almanac.sources import sinks, tables
+from almanac.sources import csvfiles, sinks, tables
 
 MEASURE_NAMES_TO_CHECK = ["Air Temperature", "air temperature", "Wind Speed", "Sensor Temperature", "Visibility"]
 
@@ -106,6 +106,16 @@ def union_summaries(spark: SparkSession, root: str) -> DataFrame:
     return summary.union_summaries({"readings": main, "late_readings": late_sum})
 
 
+def daily_summary_all_stations_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One row per date with all stations' daily summaries side by side."""
+    return summary.stations_side_by_side(summary.daily_summary(tables.readings(spark, root)))
+
+
+def monthly_station_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly air temperature per station, from its daily lows and highs."""
+    return monthly.monthly_station_report(tables.readings(spark, root))
+
+
 def all_measures_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every measure's daily summary in long form, from one pass."""
     r = tables.readings(spark, root).select(C.STATION, C.TIMESTAMP, C.MEASUREMENT_ID, *C.MEASURES, C.SOURCE_FILE, C.LINE_NO)
@@ -181,6 +191,11 @@ def missing_hours(spark: SparkSession, root: str) -> DataFrame:
     return profile.missing_hours(tables.readings(spark, root))
 
 
+def station_gap_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's outages, across midnights and whole missing days."""
+    return outages.station_gap_runs(tables.readings(spark, root))
+
+
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per station and hour of day: readings and mean, low and high air temperature."""
     return profile.hourly_profile(tables.readings(spark, root))
@@ -197,6 +212,11 @@ def repeated_readings(spark: SparkSession, root: str) -> DataFrame:
     return audit.repeated_readings(tables.readings(spark, root))
 
 
+def out_of_range_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Impossible sensor values in loaded readings and in unchecked logger exports."""
+    return bounds.out_of_range(tables.readings(spark, root).unionByName(tables.logger_readings(spark, root)))
+
+
 def midnight_order_diff(spark: SparkSession, root: str) -> DataFrame:
     r = tables.readings(spark, root).select(*ROW_COPY)
     seqd, packed = summary.with_file_sequence(r)
@@ -214,6 +234,11 @@ def feed_header_check(spark: SparkSession, root: str) -> DataFrame:
 # ---- late readings ---------------------------------------------------------------------
 
 
+def current_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The readings once late rows have corrected and completed them."""
+    return current.current_readings(tables.readings(spark, root), tables.late_readings(spark, root))
+
+
 def merged_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return late.merged_daily_summary(tables.readings(spark, root), tables.late_readings(spark, root))
 
@@ -270,6 +295,21 @@ def lines_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return lines_summary(csv_scan(spark, root))
 
 
+def csv_files_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Daily air temperature summary of the headed CSV files under ``path``, also written as CSV.
+
+    Stops before data is read when a file's header lacks the measure.  Ties go
+    to the smallest file name, then line.
+    """
+    headers = csvfiles.file_headers(spark, path)
+    L.require_measure(headers)
+    bound = L.join_headers(L.filled_lines(csvfiles.file_lines(spark, path)), L.feed_headers(headers))
+    rows = L.typed(L.bind_text(bound)).withColumnRenamed("line_id", sq.SEQ)
+    result = summary.sort_by_date_text(summary.sequenced_summary(rows, C.DEFAULT_MEASURE, packed=False))
+    sinks.write_summary_csv(result, new_work_dir(spark, "csv_files_summary"))
+    return result
+
+
 def strict_file_summary(spark: SparkSession, root: str) -> DataFrame:
     """The file job in strict mode: any non-number measure text fails the job.
 

@@ -33,18 +33,25 @@ def feed_headers(lines: DataFrame) -> DataFrame:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after the header that are not empty or blank, CR dropped."""
+    return filled_lines(lines.where(F.col("line_no") != 1))
+
+
+def filled_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are not empty or blank, with their fields, CR dropped."""
     clean = csvtext.strip_carriage_return("line")
-    return lines.where((F.col("line_no") != 1) & ~csvtext.is_blank(clean)).withColumn(
-        FIELDS, csvtext.split_fields(clean)
-    )
+    return lines.where(~csvtext.is_blank(clean)).withColumn(FIELDS, csvtext.split_fields(clean))
 
 
 def with_headers(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines with their feed's header and fields, ``_well_formed`` flagged."""
     if headers is None:
         headers = feed_headers(lines)
-    headers = header_positions(headers)
-    joined = data_lines(lines).join(headers, on="feed", how="inner")
+    return join_headers(data_lines(lines), headers)
+
+
+def join_headers(filled: DataFrame, headers: DataFrame) -> DataFrame:
+    """Lines with fields and their feed's header, ``_well_formed`` flagged."""
+    joined = filled.join(header_positions(headers), on="feed", how="inner")
     return joined.withColumn("_well_formed", F.size(FIELDS) == F.size(HEADER))
 
 

@@ -3,7 +3,8 @@
 ``readings`` holds typed rows as loaded from headed CSV files, with the file
 name and line each came from.  ``late_readings`` holds rows that arrived
 after the main load, with an arrival number.  ``reading_lines`` holds raw CSV
-text, one line per row, grouped into feeds.
+text, one line per row, grouped into feeds.  ``logger_readings`` holds rows as
+the stations' loggers export them, not yet checked.
 """
 
 from __future__ import annotations
@@ -30,5 +31,9 @@ def late_readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "late_readings")
 
 
+def logger_readings(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "logger_readings")
+
+
 def reading_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "reading_lines")

@@ -23,7 +23,7 @@ def bag(rows):
 
 def connect(folder):
     con = duckdb.connect()
-    for t in ("readings", "late_readings", "reading_lines"):
+    for t in ("readings", "late_readings", "logger_readings", "reading_lines"):
         con.execute(f"create view {t} as select * from read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con
 
@@ -63,6 +63,16 @@ def test_job_equals_reference_sql_on_odd_rows(spark, odd_root, duck_odd, name):
     assert bag(df.collect()) == bag(rel.fetchall())
 
 
+def test_wide_summary_holds_the_daily_summary(spark, odd_root):
+    wide = jobs.daily_summary_all_stations_wide(spark, odd_root).collect()
+    assert len({r["Date"] for r in wide}) == len(wide)
+    for row in wide:
+        names = [s["station_name"] for s in row["stations"]]
+        assert names == sorted(names, key=lambda x: (x is not None, (x or "").encode()))
+    entries = [(s[0], r["Date"], *s[1:]) for r in wide for s in r["stations"]]
+    assert bag(entries) == bag(jobs.daily_summary(spark, odd_root).collect())
+
+
 def test_sorted_summary_order(spark, sf001):
     keys = [(r[1], r[0]) for r in jobs.sorted_summary(spark, sf001).select("station_name", "Date").collect()]
     enc = [tuple(("" if x is None else x).encode("utf-8") for x in k) for k in keys]
