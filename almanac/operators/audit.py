@@ -47,17 +47,16 @@ def repeated_readings(readings: DataFrame, measures: Iterable[str] = C.MEASURES)
     """(station, timestamp) groups of more than one row, with distinct versions.
 
     A version is a distinct combination of the measures, the timestamp
-    label and the ID.  Rows are first reduced to distinct versions per group
-    (a map-side combined aggregate), so a group with many copies never
-    collects them in one place.  NaN equals NaN and null equals null here.
+    label and the ID.  Two columns tell which times repeat; only the rows of
+    those are read whole, and reduced to distinct versions in every task, so a
+    group with many copies never meets in one place.  NaN equals NaN and null
+    equals null here.
     """
-    version_cols = [*measures, C.TIMESTAMP_LABEL, C.MEASUREMENT_ID]
-    versions = readings.groupBy(C.STATION, C.TIMESTAMP, *version_cols).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        versions.groupBy(C.STATION, C.TIMESTAMP)
-        .agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("versions"))
-        .where(F.col("n") > 1)
-    )
+    again = readings.groupBy(C.STATION, C.TIMESTAMP).agg(F.count("*").alias("n")).where("n > 1")
+    again = again.select(F.col(C.STATION).alias("_station"), F.col(C.TIMESTAMP).alias("_timestamp"), "n")
+    same = F.col(C.STATION).eqNullSafe(F.col("_station")) & F.col(C.TIMESTAMP).eqNullSafe(F.col("_timestamp"))
+    versions = readings.join(again, same).select(C.STATION, C.TIMESTAMP, "n", *measures, C.TIMESTAMP_LABEL, C.MEASUREMENT_ID).distinct()
+    return versions.groupBy(C.STATION, C.TIMESTAMP, "n").agg(F.count("*").alias("versions"))
 
 
 def _same(a: str, b: str):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from almanac import columns as C
 from almanac.functions import timestamps as ts
-from almanac.operators import merge
+from almanac.operators import prepare
 from almanac.operators import sequence as sq
 from almanac.operators import summary
 
@@ -93,52 +93,23 @@ def _differs(a: str, b: str):
 def late_summary_changes(readings: DataFrame, late: DataFrame, measure: str = C.DEFAULT_MEASURE) -> DataFrame:
     """Station-days whose summary is new or changes once late rows join.
 
-    The main load is summarised once as mergeable state; the late rows'
-    state is combined into it only for the station-days they touch.
+    One aggregation over both inputs gives the summary of the main load alone
+    and that of all rows.
     """
     main, packed = sequenced_main(readings, measure)
-    old = merge.summary_state(main, measure, packed)
-    late_state = merge.summary_state(sequenced_late(late, measure, packed), measure, packed)
-    touched = old.alias("o").join(
-        late_state.select(C.STATION, C.DATE).alias("t"),
-        F.col(f"o.{C.STATION}").eqNullSafe(F.col(f"t.{C.STATION}")) & F.col(f"o.{C.DATE}").eqNullSafe(F.col(f"t.{C.DATE}")),
-        "left_semi",
-    )
-    new = merge.combine(touched, late_state, "right")
-    o = touched.select(
-        F.col(C.STATION).alias("_s"),
-        F.col(C.DATE).alias("_d"),
-        F.col("lo").alias("old_min"),
-        F.col("hi").alias("old_max"),
-        F.col("first_v").alias("old_first"),
-        F.col("last_v").alias("old_last"),
-        F.lit(True).alias("_old"),
-    )
-    nn = new.select(
-        C.STATION,
-        C.DATE,
-        F.col("lo").alias("new_min"),
-        F.col("hi").alias("new_max"),
-        F.col("first_v").alias("new_first"),
-        F.col("last_v").alias("new_last"),
-    )
-    j = nn.join(o, F.col(C.STATION).eqNullSafe(F.col("_s")) & F.col(C.DATE).eqNullSafe(F.col("_d")), "left")
-    changed = (
-        _differs("old_min", "new_min")
-        | _differs("old_max", "new_max")
-        | _differs("old_first", "new_first")
-        | _differs("old_last", "new_last")
-    )
-    return j.where(F.col("_old").isNull() | changed).select(
-        C.STATION,
-        C.DATE,
-        F.when(F.col("_old").isNull(), "new").otherwise("changed").alias("change"),
-        "old_min",
-        "old_max",
-        "old_first",
-        "old_last",
-        "new_min",
-        "new_max",
-        "new_first",
-        "new_last",
+    late_rows = sequenced_late(late, measure, packed).withColumn("_late", F.lit(True))
+    rows = prepare.parse_times(main.withColumn("_late", F.lit(False)).unionByName(late_rows))
+    value, time, seq = F.col(measure), F.col(C.TIME_24H), F.col(sq.SEQ)
+    loaded = lambda x: F.when(~F.col("_late"), x)
+    old, new = (["{}_{}".format(age, kind) for kind in ("min", "max", "first", "last")] for age in ("old", "new"))
+    days = rows.groupBy(C.STATION, C.DATE).agg(
+        F.bool_or("_late").alias("_touched"),
+        F.bool_and("_late").alias("_new"),
+        *summary.extremes(loaded(value), loaded(time), seq, old, packed),
+        *summary.extremes(value, time, seq, new, packed),
     )
+    changed = F.lit(False)
+    for a, b in zip(old, new):
+        changed = changed | _differs(a, b)
+    change = F.when(F.col("_new"), "new").otherwise("changed").alias("change")
+    return days.where(F.col("_touched") & (F.col("_new") | changed)).select(C.STATION, C.DATE, change, *old, *new)
