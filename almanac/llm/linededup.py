@@ -1,11 +1,10 @@
-"""Runs of lines that already stand earlier in the corpus, found by winnowing.
+"""Runs of lines that already stand earlier in the corpus.
 
-Every line is hashed.  Of each ``run`` consecutive lines the one with the
-smallest hash is a fingerprint, so two places that share ``run`` lines or more
-always share a fingerprint too.  Fingerprints that occur once are dropped; the
-others are extended to both sides, to the runs they were chosen from, and equal
-runs are brought together.  All but the first place of a run are deleted;
-overlapping runs join into one longer deletion.
+A run is long enough with ``words`` words, be it a single line, or with ``run``
+lines, however short.  Every line opens and closes a shortest such run, none of
+more than ``run`` lines, and these cover any longer run that two places share.
+Equal ones are brought together by their hashes; all but the first place are
+deleted, and overlapping runs join into one longer deletion.
 """
 
 from __future__ import annotations
@@ -15,36 +14,44 @@ from pyspark.sql import functions as F
 
 from almanac.llm.shared import ROW_KEY, keyed, once, packed, stored
 
+#: Words stand between blanks; in scripts without blanks, two Chinese or Japanese characters or four of Thai, Lao, Burmese or Khmer count as one.
+WORD = (
+    r"[\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF]{1,2}|[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF]{1,4}"
+    r"|[^\x20\x09-\x0D\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF]+"
+)
 
-def repeated_lines(docs: DataFrame, run: int = 3) -> DataFrame:
+
+def repeated_lines(docs: DataFrame, run: int = 3, words: int = 20) -> DataFrame:
     """``(row keys, repeated)``: places (from 0) of lines to delete, for documents that have any."""
 
     def runs_of(lines: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), F.size(lines) - run + 1),
-            lambda i: F.struct(
-                (i - 1).alias("start"),
-                F.array_min(F.slice(lines, i, run)).alias("fingerprint"),
-                F.xxhash64(F.slice(lines, i, run)).alias("run1"),
-                F.hash(F.reverse(F.slice(lines, i, run))).alias("run2"),
-            ),
-        )
+        def enough(start: Column, size: int) -> Column:
+            if size in (0, run):
+                return F.lit(size == run)
+            return sum((F.get(lines, start + k)["words"] for k in range(1, size)), F.get(lines, start)["words"]) >= words
+
+        def shortest(start: Column, size: int) -> Column:
+            """The run, unless it is too short or stays long enough without its first and without its last line."""
+            part = F.slice(lines, start + 1, size)
+            longer = enough(start, size - 1) & enough(start + 1, size - 1)
+            found = F.struct(start.alias("start"), F.lit(size).alias("size"), F.xxhash64(part["hash1"]).alias("run1"), F.hash(part["hash2"]).alias("run2"))
+            return F.when((start + size <= F.size(lines)) & enough(start, size) & ~longer, found)
+
+        starts = F.sequence(F.lit(0), F.size(lines) - 1)
+        return F.filter(F.flatten(F.transform(starts, lambda i: F.array(*(shortest(i, k) for k in range(1, run + 1))))), lambda x: x.isNotNull())
 
-    hashes = F.transform(F.split("text", "\n"), lambda x: F.xxhash64(x))
-    long = docs.where(F.size(F.split("text", "\n")) >= run)
-    runs = stored(long.select("doc_id", *ROW_KEY, F.inline(once(hashes, runs_of))), "line_runs")
-    again = runs.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
-    runs = runs.join(again, "fingerprint")
+    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(x).alias("hash1"), F.hash(x).alias("hash2"), F.regexp_count(x, F.lit(WORD)).alias("words")))
+    runs = stored(docs.where("text is not null").select("doc_id", *ROW_KEY, F.inline(once(lines, runs_of))), "line_runs")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", *ROW_KEY, "start")
     key = ["run1", "run2"]
     first = runs.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = runs.join(first, key).where(place > F.col("first"))
-    covered = F.flatten(F.collect_set(F.sequence("start", F.col("start") + run - 1)))
+    covered = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("size") - 1)))
     return later.groupBy(*ROW_KEY).agg(F.array_distinct(covered).alias("repeated"))
 
 
-def without_repeated_lines(docs: DataFrame, run: int = 3) -> DataFrame:
-    """``docs`` with later copies of ``run`` or more consecutive lines taken out of ``text``.
+def without_repeated_lines(docs: DataFrame, run: int = 3, words: int = 20) -> DataFrame:
+    """``docs`` with later copies of consecutive lines taken out of ``text``, from ``run`` lines or ``words`` words on.
 
     Places count in order of ``doc_id``, then within the text; rows without
     ``doc_id`` come last, and rows that share one go by their text's hash.  Equal
@@ -53,7 +60,7 @@ def without_repeated_lines(docs: DataFrame, run: int = 3) -> DataFrame:
     Adds ``n_lines`` and ``n_lines_removed``; other columns pass through unless
     they have these names.
     """
-    rows = packed(docs).join(repeated_lines(keyed(docs), run), ROW_KEY, "left")
+    rows = packed(docs).join(repeated_lines(keyed(docs), run, words), ROW_KEY, "left")
     lines = F.split("row.text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeated"))
     text = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(once(lines, lambda x: F.array_join(F.transform(kept, lambda i: x[i]), "\n")))
