@@ -75,6 +75,15 @@ def test_release_at_24_and_25_flush_23(spark, folders):
     assert [(r["station_name"], r["n"]) for r in flushed.collect()] == [("Ash", 23)]
 
 
+def test_whole_rows_of_open_days_are_left_at_the_end(spark, folders):
+    lines = day_lines("a", "Oak", "01/01/2020", range(24)) + day_lines("a", "Ash", "01/01/2020", range(5))
+    land(folders["landing"], [[("a", HEADER)] + lines[:20], lines[20:26], lines[26:]])
+    SS.run_available(SS.count_closed_rows(SL.typed_stream(SL.read_line_files(spark, folders["landing"]))), folders["out"], folders["ck"])
+    released, left = spark.read.parquet(folders["out"]), SS.pending_rows(spark, folders["ck"])
+    assert [r["station_name"] for r in released.collect()] == ["Oak"] * 24
+    assert sorted((r["station_name"], r["v"]) for r in left.collect()) == [("Ash", float(h)) for h in range(5)]
+
+
 def test_row_after_release_reopens_the_day(spark, folders):
     # Made-up day that fills in batch 1 and gets one more reading in batch 2.
     full = day_lines("f1", "Oak", "01/02/2017", range(24))
