@@ -84,6 +84,17 @@ def test_whole_rows_of_open_days_are_left_at_the_end(spark, folders):
     assert sorted((r["station_name"], r["v"]) for r in left.collect()) == [("Ash", float(h)) for h in range(5)]
 
 
+def test_rows_without_a_day_key_stay_out_of_the_state(spark, folders):
+    # Readings whose ID was cut off, made up for this test.
+    cut = [("a", line.replace(measurement_id("Elm", "01/01/2020", h), "" if h % 2 else "Elm")) for h, (_, line) in enumerate(day_lines("a", "Elm", "01/01/2020", range(24)))]
+    land(folders["landing"], [[("a", HEADER)] + cut[:20], cut[20:] + day_lines("a", "Ash", "01/01/2020", range(5))])
+    typed = SL.typed_stream(SL.read_line_files(spark, folders["landing"]))
+    SS.run_available(SS.count_closed_rows(typed), folders["out"], folders["ck"])
+    SS.run_available(SS.rows_without_day(typed), folders["out2"], folders["ck2"])
+    assert [r["station_name"] for r in SS.pending_rows(spark, folders["ck"]).collect()] == ["Ash"] * 5
+    assert sorted((r["station_name"], r["v"]) for r in spark.read.parquet(folders["out2"]).collect()) == [("Elm", float(h)) for h in range(24)]
+
+
 def test_row_after_release_reopens_the_day(spark, folders):
     # Made-up day that fills in batch 1 and gets one more reading in batch 2.
     full = day_lines("f1", "Oak", "01/02/2017", range(24))
