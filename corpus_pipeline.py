@@ -16,7 +16,7 @@ from almanac.llm.linededup import without_repeated_lines
 from almanac.llm.minhash import near_duplicates
 from almanac.llm.pieces import with_ids_and_text
 from almanac.llm.quality import quality_scores
-from almanac.llm.shared import stored
+from almanac.llm.shared import ROW_KEY, packed, stored
 from almanac.session import ship_package
 from almanac.sources.tables import read_table
 
@@ -35,10 +35,18 @@ def new_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def unlike_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document, the one with the smallest ``doc_id``, of each group of near duplicates."""
+    """One document, the one with the smallest ``doc_id``, of each group of near duplicates.
+
+    Rows of equal ``doc_id`` and text are one document.  Those without ``doc_id``
+    go by a large number from their text, so copies with an id are preferred.
+    """
     ship_package(spark)
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    stand_in = F.xxhash64("row.text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    known = F.coalesce(F.col("row.doc_id").cast("long"), stand_in).alias("known_id")
+    rows = stored(packed(docs).groupBy(*ROW_KEY).agg(F.min("row").alias("row")).select(known, "row"), "distinct-documents")
+    found = near_duplicates(rows.select(F.col("known_id").alias("doc_id"), "row.text"))
+    copies = found.where("not kept").select(F.col("doc_id").alias("known_id")).distinct()
+    return rows.join(copies, "known_id", "left_anti").select("row.*")
 
 
 def unseen_in_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -70,3 +70,11 @@ def test_each_stage_takes_what_the_last_one_kept(spark, data_root):
         assert 0 < docs.count() <= rows
         rows = docs.count()
     assert corpus_pipeline.run(spark, tables).count() == rows
+
+
+def test_near_duplicate_removal_leaves_one_of_repeated_and_nameless_rows(spark):
+    text = {k: " ".join(f"{k}{i}" for i in range(60)) for k in "abcd"}
+    rows = [(1, text["a"]), (1, text["a"]), (None, text["a"]), (None, text["b"]), (None, text["b"]), (None, text["b"] + " more"), (2, text["c"]), (3, text["c"]), (4, text["d"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = [(r.doc_id, r.text[0]) for r in corpus_pipeline.unlike_documents(spark, docs, "").collect()]
+    assert sorted(left, key=str) == [(1, "a"), (2, "c"), (4, "d"), (None, "b")]
