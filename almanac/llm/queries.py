@@ -10,8 +10,11 @@ from almanac.llm.ftrl import in_training
 from almanac.llm.language import languages
 from almanac.llm.linededup import without_repeated_lines
 from almanac.llm.minhash import near_duplicates
+from almanac.llm.nearest import top_products
+from almanac.llm.phrases import collocations
 from almanac.llm.pieces import with_ids_and_text
 from almanac.llm.quality import quality_scores
+from almanac.llm.search import search
 from almanac.llm.sharding import assign_shards
 from almanac.llm.substrings import without_repeated_passages
 from almanac.llm.toxicity import toxicity_scores
@@ -95,3 +98,22 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     scores = quality_scores(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
     good = (F.col("quality_score") >= 0.5).cast("int")
     return scores.select("doc_id", (~in_training()).alias("held_out"), F.col("quality_score").alias("score"), good.alias("predicted"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language in all documents."""
+    ship_package(spark)
+    return collocations(read_table(spark, tables, "documents"), least=30, share=80, best=2000)
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    ship_package(spark)
+    return search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), best=20)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest of all embeddings for every hundredth one."""
+    ship_package(spark)
+    vectors = read_table(spark, tables, "embeddings")
+    return top_products(vectors, vectors.where("vec_id % 100 = 0"), best=10)

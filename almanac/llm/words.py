@@ -110,6 +110,22 @@ def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def joined(found: Words, start: np.ndarray, size: np.ndarray) -> pa.Array:
+    """The text of each run of ``size`` words from ``start`` on, with one blank between words."""
+    last = np.cumsum(size)
+    at = np.arange(last[-1] if len(last) else 0) - np.repeat(last - size, size) + np.repeat(start, size)
+    length = found.end[at] - found.start[at]
+    blank = np.ones(len(at), np.int64)
+    blank[last - 1] = 0
+    stop = np.cumsum(length + blank)
+    begin = stop - length - blank
+    text = np.full(stop[-1] if len(stop) else 0, ord(" "), np.uint8)
+    inside = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    text[np.repeat(begin, length) + inside] = found.data[np.repeat(found.start[at], length) + inside]
+    borders = np.append(0, stop[last - 1]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(start), pa.py_buffer(borders), pa.py_buffer(text))
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches in slices of about ``limit`` text bytes, never splitting a text."""
     for batch in batches:
