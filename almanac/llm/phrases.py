@@ -6,10 +6,11 @@ edge, or a shorter end where its piece of text stops sooner.  Only these longest
 phrases are counted over the corpus; the count of any shorter one is the flow
 through its node, the edges and ends that begin with it.
 
-A first pass counts neighbouring words by their hashes.  A phrase can't be more
-frequent than the pairs in it, so pieces also stop at pairs that are too rare.
-Frequent pairs are marked in a bit field of ``FILTER_BITS``; two pairs that
-share a bit cost some work and change no count.
+A phrase can't be more frequent than the phrases in it, so edges also end where
+they would get too rare.  To know where, passes before the last count pairs of
+words, then triples of frequent pairs, by their hashes.  Frequent ones are marked
+in a bit field of ``FIELD`` bits; two phrases that share a bit cost some work and
+change no count.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from almanac.llm.shared import stored
 from almanac.llm.words import STEP, Words, chunks, joined, mix, words
 
 WORDS = 4
-#: Size of the field of frequent pairs: 16 MB, whatever the corpus.
-FILTER_BITS = 1 << 27
+#: Bits that mark frequent phrases: 16 MB, whatever the corpus.
+FIELD = 1 << 27
+#: Bits of a phrase's hash that a count by hash leaves out, so that it takes less space.
+SHORTER = 24
 #: Parts of a language that are ranked on their own before its best phrases meet.
 PARTS = 64
 
@@ -36,64 +39,63 @@ PIECE_ENDS = np.isin(_BYTES, [*b".,;:!?", *range(0x0A, 0x0E)])
 WORD_ENDS = PIECE_ENDS | np.isin(_BYTES, [0x20, 0x09])
 
 
-def linked_words(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words, whether each has its next one in the same piece, and a hash of that pair and the language."""
+def phrases(batch: pa.RecordBatch, size: int, frequent: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of a batch with the longest phrase that each opens, ``size`` words at most: its length and hash.
+
+    Phrases stay within a piece of text, and all shorter ones in them are marked as ``frequent``.
+    """
     found = words(batch.column("text"), lower=True, breaks=WORD_ENDS)
     ends = np.concatenate([[0], np.cumsum(PIECE_ENDS[found.data])])
-    linked, pair = np.zeros(len(found.doc), bool), np.zeros(len(found.doc), np.uint64)
+    linked = np.zeros(len(found.doc), bool)
     linked[:-1] = (found.doc[1:] == found.doc[:-1]) & (ends[found.end[:-1]] == ends[found.start[1:]])
-    tongue = batch.column("tongue").to_numpy().view(np.uint64)
-    pair[:-1] = mix((found.hashes[:-1] * STEP + found.hashes[1:]) ^ tongue[found.doc[:-1]])
-    return found, linked, pair
-
-
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches, "text"):
-        _, linked, pair = linked_words(batch)
-        yield pa.RecordBatch.from_arrays([pa.array(pair[linked].view(np.int64))], ["pair"])
-
-
-def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """The bit field of all pairs of neighbours that occur ``least`` times in a language."""
-    pairs = docs.mapInArrow(_pairs, "pair long").groupBy("pair").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    slot = F.pmod("pair", F.lit(FILTER_BITS))
-    byte, bit = F.floor(slot / 8).cast("int"), F.expr(f"shiftleft(1, cast(pmod(pair, {FILTER_BITS}) % 8 as int))")
-    marked = pairs.groupBy(byte.alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    field = np.zeros(FILTER_BITS // 8, np.uint8)
-    field[marked.column("at").to_numpy()] = marked.column("bits").to_numpy()
-    return field
-
-
-def _longest(batch: pa.RecordBatch, frequent: np.ndarray) -> pa.RecordBatch:
-    """The phrase that each word opens, as long as its piece and frequent pairs allow, counted within the batch."""
-    found, linked, pair = linked_words(batch)
-    slot = pair & np.uint64(FILTER_BITS - 1)
-    linked &= (frequent[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-    size, name = np.ones(len(linked), np.int64), found.hashes.copy()
-    for k in range(1, WORDS):
-        on = np.flatnonzero(size[: len(size) - k] == k)
-        on = on[linked[on + k - 1]]
-        size[on] += 1
-        name[on] = name[on] * STEP + found.hashes[on + k]
-    tongue = batch.column("tongue").to_numpy().view(np.uint64)
-    _, first, count = np.unique(mix(name + size.view(np.uint64)) ^ tongue[found.doc], return_index=True, return_counts=True)
-    lang = batch.column("lang").take(pa.array(found.doc[first]))
-    return pa.RecordBatch.from_arrays(
-        [lang, joined(found, first, size[first]), pa.array(size[first].astype(np.int32)), pa.array(count)], ["lang", "phrase", "size", "n"]
-    )
+    length, name = np.ones(len(linked), np.int32), found.hashes ^ batch.column("tongue").to_numpy().view(np.uint64)[found.doc]
+    for k in range(1, size):
+        at = np.flatnonzero(length == k)
+        at = at[linked[at + k - 1]]
+        at = at[length[at + 1] >= k]
+        longer = mix(name[at] * STEP + found.hashes[at + k])
+        if k + 1 < size:
+            slot = (longer >> np.uint64(SHORTER)) % np.uint64(FIELD)
+            marked = (frequent[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            at, longer = at[marked], longer[marked]
+        length[at], name[at] = k + 1, longer
+    return found, length, name
+
+
+def mark_frequent(docs: DataFrame, size: int, least: int, frequent: np.ndarray) -> None:
+    """Mark the phrases of ``size`` words that occur ``least`` times in a language, given the shorter ones."""
+    sent = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            _, length, name = phrases(batch, size, sent.value)
+            yield pa.RecordBatch.from_arrays([pa.array((name[length == size] >> np.uint64(SHORTER)).view(np.int64))], ["name"])
+
+    counts = docs.mapInArrow(run, "name long").groupBy("name").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    slot = F.col("name") % FIELD
+    bits = counts.groupBy(F.floor(slot / 8).cast("int").alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1, cast(name % {FIELD} % 8 as int))")).alias("bits"))
+    marked = bits.toArrow()
+    frequent[marked.column("at").to_numpy()] |= marked.column("bits").to_numpy().astype(np.uint8)
+    sent.unpersist()
 
 
 def edges(docs: DataFrame, least: int) -> DataFrame:
     """``lang, phrase, size, n``: the longest phrase from every word of ``docs(lang, text)``, with its count."""
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumn("tongue", F.xxhash64("lang"))
-    frequent = rows.sparkSession.sparkContext.broadcast(frequent_pairs(rows, least))
+    frequent = np.zeros(FIELD // 8, np.uint8)
+    for size in range(2, WORDS):
+        mark_frequent(rows, size, least, frequent)
+    sent = rows.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
-            yield _longest(batch, frequent.value)
+            found, length, name = phrases(batch, WORDS, sent.value)
+            _, first, count = np.unique(name, return_index=True, return_counts=True)
+            columns = [batch.column("lang").take(pa.array(found.doc[first])), joined(found, first, length[first]), pa.array(length[first]), pa.array(count)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
 
     opened = rows.mapInArrow(run, "lang string, phrase string, size int, n long")
-    return stored(opened.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")), "phrase-edges")
+    return opened.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
 def first_words(phrase: str, count: Column) -> Column:
@@ -101,10 +103,13 @@ def first_words(phrase: str, count: Column) -> Column:
 
 
 def flows(edges: DataFrame, least: int) -> DataFrame:
-    """Exact counts of all phrases up to an edge's length that occur ``least`` times or more."""
-    nodes = edges.select("lang", "phrase", F.explode(F.sequence(F.lit(1), "size")).alias("size"), "n")
+    """Exact counts of all phrases up to an edge's length that occur ``least`` times or more.
+
+    The phrase without words, with which all begin, has the number of a language's words.
+    """
+    nodes = edges.select("lang", "phrase", F.explode(F.sequence(F.lit(0), "size")).alias("size"), "n")
     nodes = nodes.select("lang", first_words("phrase", F.col("size")).alias("phrase"), "size", "n")
-    return nodes.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return nodes.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
 
 
 def compacted(counts: DataFrame, share: int) -> DataFrame:
@@ -136,8 +141,7 @@ def collocations(docs: DataFrame, least: int = 30, share: int = 80, best: int =
     words.  Rows without ``lang`` form the language ``und``; null and blank texts
     have no words; repeated rows count each time; other columns are ignored.
     """
-    graph = edges(docs, least)
-    counts = stored(flows(graph, least), "phrase-counts")
+    counts = stored(flows(edges(docs, least), least), "phrase-counts")
     phrases = compacted(counts, share).withColumnRenamed("n", "a")
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut"))
     part = lambda name: counts.select("lang", F.col("phrase").alias(f"{name}_part"), F.col("n").alias(name))
@@ -150,5 +154,4 @@ def collocations(docs: DataFrame, least: int = 30, share: int = 80, best: int =
     part_rank = F.expr(f"row_number() over (partition by lang, pmod(xxhash64(phrase), {PARTS}) {order})")
     leading = scored.withColumn("part_rank", part_rank).where(F.col("part_rank") <= best)
     ranked = leading.withColumn("rank", F.expr(f"row_number() over (partition by lang {order})").cast("long")).where(F.col("rank") <= best)
-    total = graph.groupBy("lang").agg(F.sum("n").alias("n"))
-    return ranked.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return ranked.join(counts.where("size = 0").select("lang", "n"), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
