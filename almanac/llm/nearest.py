@@ -1,12 +1,12 @@
 """Exact nearest vectors by inner product, without random access to their components.
 
-For each block of vectors, every component has a sorted list.  A query reads all
-lists from the end that its own sign favours, at equal depth.  What has been read
-of a vector gives bounds for its score: components still unread add at most the
-value that their list has come to, and at least the list's last one.  Vectors
-whose upper bound is below the worst leader's lower bound are out.  Reading ends
-when those that can still qualify are fewer than the next step would read; their
-final scores are then computed whole.
+For each block of vectors, every component has a sorted list.  All lists are read
+at equal depth and from both ends, since a query's sign decides which end favours
+it; one reading serves all queries.  What has been read of a vector gives bounds
+for its score: a component still unread adds at most the value that its list has
+come to, and at least the list's last one.  Vectors whose upper bound is below
+the lower bound of the worst leader are out.  Once few can still qualify, their
+final scores are computed whole.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from almanac.llm.shared import stored
 
 #: Vectors in a block, and queries that are answered together; more go in several rounds.
 BLOCK, QUERIES = 4096, 1 << 14
-#: A step reads this part of every list.
-STEPS = 16
+#: A step reads this part of every list.  A query reads on while more than one vector in ``FEW`` can qualify.
+STEPS, FEW = 4, 32
+#: Queries whose bounds are kept at once.
+TILE = 256
 SCALE = 1024
 
 
@@ -39,36 +41,44 @@ class Block:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0).T.copy()
-        self.values = np.take_along_axis(vectors.T, self.order, axis=1).astype(float)
+        self.order = np.argsort(vectors, axis=0)
+        self.lists = np.take_along_axis(vectors, self.order, axis=0).astype(float)
 
-    def search(self, own: int, query: np.ndarray, leaders: Leaders, at: int) -> int:
-        """Add the block's leaders for one query; returns how many vectors had their score computed whole."""
+    def search(self, own: np.ndarray, queries: np.ndarray, leaders: Leaders, first: int = 0) -> int:
+        """Add the block's leaders for queries that ``leaders`` has from ``first`` on; returns how many scores were computed whole."""
         rows, dims = self.vectors.shape
-        falling = (query > 0)[:, None]
-        weight = query.astype(float)
-        worst = weight * np.where(query > 0, self.values[:, 0], self.values[:, -1])
-        # Bounds are sums of floats; only scores beyond 2**53 make them inexact.
-        slack = 1e-9 * (np.abs(weight) @ np.abs(self.values[:, [0, -1]]).max(axis=1))
-        known, read = np.zeros(rows), np.zeros((rows, dims), np.float32)
-        others, size = self.ids != own, leaders.scores.shape[1]
-        step = -(-rows // STEPS)
+        least, most = self.lists[0], self.lists[-1]
+        # What has been read from the upper and the lower ends; the rest stands at the list's last value.
+        top, bottom = np.tile(least, (rows, 1)), np.tile(most, (rows, 1))
+        rising, falling = np.maximum(queries, 0).astype(float), np.minimum(queries, 0).astype(float)
+        # Sums of floats are exact below 2**53.
+        slack = 1e-9 * (np.abs(queries) @ np.maximum(np.abs(least), np.abs(most)))
+        column, size, step, whole_scores = np.arange(dims), leaders.scores.shape[1], -(-rows // STEPS), 0
+        reading = np.arange(len(queries))
         for start in range(0, rows, step):
             end = min(start + step, rows)
-            turn = lambda x: np.where(falling, x[:, rows - end : rows - start][:, ::-1], x[:, start:end])
-            who, value = turn(self.order), turn(self.values) * weight[:, None]
-            known += np.bincount(who.ravel(), value.ravel(), rows)
-            read[who, np.arange(dims)[:, None]] = 1
-            unread = 1 - read
-            lower = (known + unread @ worst)[others]
-            least = leaders.least(at)
-            if len(lower) >= size:
-                least = max(least, np.partition(lower, -size)[-size])
-            open_ = np.flatnonzero(others & (known + unread @ value[:, -1] + slack >= least - slack))
-            if len(open_) <= step:
+            for side, part in ((top, slice(rows - end, rows - start)), (bottom, slice(start, end))):
+                side[self.order[part], column] = self.lists[part]
+            high, low = np.maximum(top, self.lists[rows - end]), np.minimum(bottom, self.lists[end - 1])
+            upper = rising[reading] @ high.T + falling[reading] @ low.T
+            lower = rising[reading] @ top.T + falling[reading] @ bottom.T
+            other = self.ids != own[reading, None]
+            bound = leaders.scores[first + reading, -1].astype(float)
+            if rows > size:
+                bound = np.maximum(bound, np.partition(np.where(other, lower, -np.inf), -size, axis=1)[:, -size])
+            open_ = other & (upper + 2 * slack[reading, None] >= bound[:, None])
+            done = (open_.sum(axis=1) <= rows // FEW) | (end == rows)
+            query, vector = np.nonzero(open_ & done[:, None])
+            scores = np.einsum("ij,ij->i", self.vectors[vector], queries[reading[query]])
+            whole_scores += len(scores)
+            borders = np.searchsorted(query, np.arange(len(reading) + 1))
+            for k in np.flatnonzero(np.diff(borders)):
+                part = slice(borders[k], borders[k + 1])
+                leaders.add(first + reading[k], scores[part], self.ids[vector[part]])
+            reading = reading[~done]
+            if not len(reading):
                 break
-        leaders.add(at, self.vectors[open_] @ query, self.ids[open_])
-        return len(open_)
+        return whole_scores
 
 
 def _search(batches: Iterator[pa.RecordBatch], own: np.ndarray, queries: np.ndarray, best: int, room: int) -> Iterator[pa.RecordBatch]:
@@ -76,8 +86,8 @@ def _search(batches: Iterator[pa.RecordBatch], own: np.ndarray, queries: np.ndar
 
     def close(rows: pa.Table) -> None:
         block = Block(rows.column("vec_id").to_numpy(), whole(rows.column("v"), dims))
-        for at, (name, query) in enumerate(zip(own, queries)):
-            block.search(name, query, leaders, at)
+        for at in range(0, len(own), TILE):
+            block.search(own[at : at + TILE], queries[at : at + TILE], leaders, at)
 
     waiting = []
     for batch in batches:
