@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from almanac import columns as C
 from almanac.functions import timestamps as ts
 from almanac.operators import sequence as sq
+from almanac.operators import summary
 
 
 def id_time_mismatch(readings: DataFrame) -> DataFrame:
@@ -64,21 +65,23 @@ def _same(a: str, b: str):
     return F.col(a).eqNullSafe(F.col(b)) | (F.isnan(F.col(a)) & F.isnan(F.col(b)))
 
 
-def midnight_order_diff(sequenced: DataFrame, packed: bool = True, measure: str = C.DEFAULT_MEASURE) -> DataFrame:
+def midnight_order_diff(sequenced: DataFrame, measure: str = C.DEFAULT_MEASURE) -> DataFrame:
     """Station-days whose first or last value depends on where midnight falls.
 
-    Both orders are computed in the same aggregation: ID order (midnight
-    last) and clock order (midnight first).  Expects ``_seq``.
+    Both orders are computed in the same pass: ID order (midnight last) and
+    clock order (midnight first).  Expects the rows' place.
     """
-    v = F.col(measure)
-    seq = F.col(sq.SEQ)
-    t_id = ts.id_time_of_day(C.MEASUREMENT_ID)
-    t_clock = ts.clock_seconds(C.TIMESTAMP)
-    both = sequenced.groupBy(C.STATION, ts.date_text(C.TIMESTAMP).alias(C.DATE)).agg(
-        F.min_by(v, sq.first_key(t_id, seq, packed)).alias("id_first"),
-        F.min_by(v, sq.last_key(t_id, seq, packed)).alias("id_last"),
-        F.min_by(v, sq.first_key(t_clock, seq, packed)).alias("clock_first"),
-        F.min_by(v, sq.last_key(t_clock, seq, packed)).alias("clock_last"),
+    value, (_, seq) = F.col(measure), sq.place(sequenced)
+    days = sequenced.withColumn(C.DATE, ts.date_text(C.TIMESTAMP))
+    clock = ts.clock_seconds(C.TIMESTAMP)
+    by_clock = (
+        F.min(clock).alias("clock_first_t"),
+        F.max(clock).alias("clock_last_t"),
+        F.min_by(value, sq.first_key(clock, seq)).alias("clock_first"),
+        F.min_by(value, sq.last_key(clock, seq)).alias("clock_last"),
     )
+    days = summary.by_source(days, summary.SUMMARY_KEYS, {"v": value}, ts.id_time_of_day(C.MEASUREMENT_ID), by_clock)
+    ends = {"id_first": ("first_v", "first_t", 1), "id_last": ("last_v", "last_t", -1)}
+    ends |= {"clock_first": ("clock_first", "clock_first_t", 1), "clock_last": ("clock_last", "clock_last_t", -1)}
+    both = days.groupBy(*summary.SUMMARY_KEYS).agg(*(F.min_by(v, summary.boundary(t, sign)).alias(name) for name, (v, t, sign) in ends.items()))
     return both.where(~_same("id_first", "clock_first") | ~_same("id_last", "clock_last"))
-

@@ -15,29 +15,25 @@ from almanac.operators import prepare
 from almanac.operators import sequence as sq
 from almanac.operators import summary
 
+LATE_ORIGIN = 1
 ROW_COLUMNS = (C.STATION, C.TIMESTAMP, C.MEASUREMENT_ID)
 
 
-def sequenced_main(readings: DataFrame, measure: str = C.DEFAULT_MEASURE) -> tuple[DataFrame, bool]:
-    rows = readings.select(*ROW_COLUMNS, measure, C.SOURCE_FILE, C.LINE_NO)
-    seqd, packed = sq.file_line_sequence(rows, origin=0)
-    return seqd.drop(C.SOURCE_FILE, C.LINE_NO), packed
+def sequenced_main(readings: DataFrame, measure: str = C.DEFAULT_MEASURE) -> DataFrame:
+    return sq.file_line_sequence(readings.select(*ROW_COLUMNS, measure, C.SOURCE_FILE, C.LINE_NO))
 
 
-def sequenced_late(late: DataFrame, measure: str = C.DEFAULT_MEASURE, packed: bool = True) -> DataFrame:
-    rows = late.select(*ROW_COLUMNS, measure, "arrival_no")
-    return sq.number_sequence(rows, "arrival_no", origin=1, packed=packed).drop("arrival_no")
+def sequenced_late(late: DataFrame, measure: str = C.DEFAULT_MEASURE) -> DataFrame:
+    return sq.number_sequence(late.select(*ROW_COLUMNS, measure, "arrival_no"), "arrival_no", LATE_ORIGIN).drop("arrival_no")
 
 
-def merged_rows(readings: DataFrame, late: DataFrame, measure: str = C.DEFAULT_MEASURE) -> tuple[DataFrame, bool]:
+def merged_rows(readings: DataFrame, late: DataFrame, measure: str = C.DEFAULT_MEASURE) -> DataFrame:
     """Main-load and late rows together, late rows neither replacing nor removing."""
-    main, packed = sequenced_main(readings, measure)
-    return main.unionByName(sequenced_late(late, measure, packed)), packed
+    return sequenced_main(readings, measure).unionByName(sequenced_late(late, measure))
 
 
 def merged_daily_summary(readings: DataFrame, late: DataFrame, measure: str = C.DEFAULT_MEASURE) -> DataFrame:
-    rows, packed = merged_rows(readings, late, measure)
-    return summary.sequenced_summary(rows, measure, packed)
+    return summary.sequenced_summary(merged_rows(readings, late, measure), measure)
 
 
 def late_affected_days(readings: DataFrame, late: DataFrame) -> DataFrame:
@@ -93,20 +89,18 @@ def _differs(a: str, b: str):
 def late_summary_changes(readings: DataFrame, late: DataFrame, measure: str = C.DEFAULT_MEASURE) -> DataFrame:
     """Station-days whose summary is new or changes once late rows join.
 
-    One aggregation over both inputs gives the summary of the main load alone
-    and that of all rows.
+    Readings are reduced once; a station-day's files alone then give the old
+    summary, and all its sources the new one.
     """
-    main, packed = sequenced_main(readings, measure)
-    late_rows = sequenced_late(late, measure, packed).withColumn("_late", F.lit(True))
-    rows = prepare.parse_times(main.withColumn("_late", F.lit(False)).unionByName(late_rows))
-    value, time, seq = F.col(measure), F.col(C.TIME_24H), F.col(sq.SEQ)
-    loaded = lambda x: F.when(~F.col("_late"), x)
+    rows = prepare.parse_times(merged_rows(readings, late, measure))
+    days = summary.by_source(rows, summary.SUMMARY_KEYS, {"v": F.col(measure)}, F.col(C.TIME_24H))
+    loaded = F.col(sq.SOURCE) != str(LATE_ORIGIN)
     old, new = (["{}_{}".format(age, kind) for kind in ("min", "max", "first", "last")] for age in ("old", "new"))
-    days = rows.groupBy(C.STATION, C.DATE).agg(
-        F.bool_or("_late").alias("_touched"),
-        F.bool_and("_late").alias("_new"),
-        *summary.extremes(loaded(value), loaded(time), seq, old, packed),
-        *summary.extremes(value, time, seq, new, packed),
+    days = days.groupBy(*summary.SUMMARY_KEYS).agg(
+        F.bool_or(~loaded).alias("_touched"),
+        F.bool_and(~loaded).alias("_new"),
+        *summary.over_sources("v", old, loaded),
+        *summary.over_sources("v", new),
     )
     changed = F.lit(False)
     for a, b in zip(old, new):

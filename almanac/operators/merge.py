@@ -17,26 +17,26 @@ from pyspark.sql import functions as F
 from almanac import columns as C
 from almanac.operators import prepare
 from almanac.operators import sequence as sq
-from almanac.operators.summary import skip_nan
+from almanac.operators.summary import SUMMARY_KEYS, boundary, by_source, over_sources
 
 STATE_COLUMNS = ("n", "lo", "hi", "first_k", "first_v", "last_k", "last_v")
 VALUE_COLUMNS = ("min_temp", "max_temp", "first_temp", "last_temp")
 
 
-def summary_state(rows: DataFrame, measure: str = C.DEFAULT_MEASURE, packed: bool = True) -> DataFrame:
-    """Per station-day state of sequenced rows (station, timestamp, ID, measure, _seq)."""
-    parsed = prepare.parse_times(rows.select(C.STATION, C.TIMESTAMP, C.MEASUREMENT_ID, measure, sq.SEQ))
-    v, t, seq = F.col(measure), F.col(C.TIME_24H), F.col(sq.SEQ)
-    fk, lk = sq.first_key(t, seq, packed), sq.last_key(t, seq, packed)
-    return parsed.groupBy(C.STATION, C.DATE).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(skip_nan(v)).alias("lo"),
-        F.max(skip_nan(v)).alias("hi"),
-        F.min(fk).alias("first_k"),
-        F.min_by(v, fk).alias("first_v"),
-        F.min(lk).alias("last_k"),
-        F.min_by(v, lk).alias("last_v"),
-    )
+def summary_state(rows: DataFrame, measure: str = C.DEFAULT_MEASURE) -> DataFrame:
+    """Per station-day state of placed rows (station, timestamp, ID, measure).
+
+    A boundary key holds the time, the source and the key within that source,
+    so states of any inputs can be compared.
+    """
+    parsed = prepare.parse_times(rows.select(C.STATION, C.TIMESTAMP, C.MEASUREMENT_ID, measure, *sq.PLACE))
+    t, (_, seq) = F.col(C.TIME_24H), sq.place(parsed)
+    within = (F.min(sq.first_key(t, seq)).alias("first_in"), F.min(sq.last_key(t, seq)).alias("last_in"), F.count("*").alias("n"))
+    days = by_source(parsed, SUMMARY_KEYS, {"v": F.col(measure)}, t, within)
+    keyed = lambda end, sign: F.when(F.col(f"{end}_t").isNotNull(), F.struct(boundary(f"{end}_t", sign).alias("at"), F.col(f"{end}_in").alias("within")))
+    lo, hi, first, last = over_sources("v", ["lo", "hi", "first_v", "last_v"])
+    first_k, last_k = F.min(keyed("first", 1)).alias("first_k"), F.min(keyed("last", -1)).alias("last_k")
+    return days.groupBy(*SUMMARY_KEYS).agg(F.sum("n").alias("n"), lo, hi, first_k, first, last_k, last)
 
 
 def _pick(ka: Column, va: Column, kb: Column, vb: Column) -> Column:

@@ -1,119 +1,60 @@
-"""Tie-breaking sequence numbers and packed order keys.
-
-When two readings of a station-day share the extreme time of day, the one
-that came first in the input wins.  "First in the input" is a sequence:
-``(source_file, line_no)`` for loaded files, an arrival number for late rows,
-a line id for streamed lines.  Each is packed into one non-negative
-``decimal(33,0)`` column named ``_seq`` so that ``(time, seq)`` fits one
-``decimal(38,0)`` key and ``min_by`` stays a hash aggregate with map-side
-partial aggregation (a struct key would force a sort-based aggregate).
-
-A file name is a string, so files are first numbered in name order.  That
-dictionary has one row per input file; it is broadcast only when its row
-count is checked to be small.  Beyond that bound the key stays a struct and
-Spark sorts instead, which is slower but has no size limit.
+"""Places of rows in the input, which break ties between equal times of day.
+
+When two readings of a station-day share the extreme time of day, the one that
+came first in the input wins.  Two columns say where a row came from: ``_source``,
+a text that orders whole inputs (a file's name, for instance), and ``_seq``, a
+whole number within that source (a line or arrival number).
+
+Summaries first reduce each source by itself.  Time and number then fit one
+decimal key, so that this step stays a hash aggregate that combines rows before
+they are shuffled.  Only the few rows left, one for each source of a day, are
+compared by the source's text.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac import columns as C
 
+SOURCE = "_source"
 SEQ = "_seq"
-SEQ_DIGITS = 33
-LINE_DIGITS = 15  # line numbers below 10**15
-ORIGIN_DIGITS = 32  # origin flag sits above 10**32
-MAX_BROADCAST_FILES = 500_000  # name and number per file: a broadcast of at most ~40 MB
-_SIGNED_SHIFT = Decimal(2**63)
+PLACE = (SOURCE, SEQ)
+#: Farther apart than any two 64-bit sequence numbers.
+STRIDE = Decimal(2**64)
 
 
-def _lit(n: int) -> Column:
-    return F.lit(Decimal(n))
+def number_sequence(df: DataFrame, col: str, origin: int = 0) -> DataFrame:
+    """Rows of one source, placed by a whole-number column (line id, arrival number).
 
+    Rows of a lower ``origin`` (0 to 9) win ties against those of a higher one.
+    """
+    return df.withColumn(SOURCE, F.lit(str(origin))).withColumn(SEQ, F.col(col).cast("long"))
 
-def _bounded(value: Column, limit: int, what: str) -> Column:
-    return F.when(
-        value.between(0, limit - 1), value.cast(f"decimal({len(str(limit))},0)")
-    ).otherwise(F.raise_error(F.lit(f"{what} outside the range a sequence key can hold")).cast("decimal(1,0)"))
 
+def file_line_sequence(df: DataFrame, file_col: str = C.SOURCE_FILE, line_col: str = C.LINE_NO, origin: int = 0) -> DataFrame:
+    """Rows placed by file name, then line; both columns are replaced by their place."""
+    source = F.concat(F.lit(str(origin)), F.coalesce(F.col(file_col).cast("string"), F.lit("")))
+    return df.withColumn(SOURCE, source).withColumn(SEQ, F.col(line_col).cast("long")).drop(file_col, line_col)
 
-def number_sequence(df: DataFrame, col: str, origin: int = 0, packed: bool = True) -> DataFrame:
-    """``_seq`` from one integral column (line id, arrival number).
 
-    ``origin`` ranks whole inputs against each other: rows of a lower origin
-    win ties against rows of a higher one.  With ``packed=False`` the key is
-    the same struct :func:`file_line_sequence` falls back to, so the two can
-    be unioned.
-    """
-    if not packed:
-        seq = F.struct(
-            F.lit(origin).alias("origin"), F.lit(None).cast("string").alias("file"), F.col(col).cast("long").alias("line")
-        )
-        return df.withColumn(SEQ, seq)
-    shifted = F.col(col).cast("decimal(20,0)") + F.lit(_SIGNED_SHIFT)
-    seq = (_lit(origin) * _lit(10**ORIGIN_DIGITS) + shifted).cast(f"decimal({SEQ_DIGITS},0)")
-    return df.withColumn(SEQ, seq)
+def place(df: DataFrame) -> tuple[Column, Column | None]:
+    """``(source, number)`` of a frame's rows; without these columns all rows are one source without order."""
+    return F.col(SOURCE) if SOURCE in df.columns else F.lit(""), F.col(SEQ) if SEQ in df.columns else None
 
 
-def file_dictionary(df: DataFrame, file_col: str = C.SOURCE_FILE) -> DataFrame | None:
-    """Files numbered 0, 1, ... in name order; None when there are too many.
+def _key(t: Column, seq: Column | None) -> Column:
+    return t if seq is None else t.cast("decimal(6,0)") * F.lit(STRIDE) + F.coalesce(seq, F.lit(0)).cast("decimal(20,0)")
 
-    Counting the distinct names is one narrow scan of a single column; the
-    numbering itself runs over at most ``MAX_BROADCAST_FILES`` rows.
-    """
-    files = df.select(file_col).distinct()
-    if files.count() > MAX_BROADCAST_FILES:
-        return None
-    return files.select(
-        F.col(file_col).alias("_file"), (F.row_number().over(Window.orderBy(file_col)) - 1).alias("_file_no")
-    )
-
-
-def file_line_sequence(
-    df: DataFrame,
-    file_col: str = C.SOURCE_FILE,
-    line_col: str = C.LINE_NO,
-    origin: int = 0,
-    files: DataFrame | None = None,
-) -> tuple[DataFrame, bool]:
-    """``_seq`` from ``(file, line)``; returns the frame and whether it is packed.
-
-    When packing is not possible the frame gets a struct ``_seq`` instead,
-    which orders the same way.
-    """
-    if files is None:
-        files = file_dictionary(df, file_col)
-    if files is None:
-        seq = F.struct(
-            F.lit(origin).alias("origin"), F.col(file_col).cast("string").alias("file"), F.col(line_col).cast("long").alias("line")
-        )
-        return df.withColumn(SEQ, seq), False
-    joined = df.join(F.broadcast(files), F.col(file_col).eqNullSafe(F.col("_file")), how="left").drop("_file")
-    file_no = _bounded(F.col("_file_no"), 10 ** (ORIGIN_DIGITS - LINE_DIGITS), "file number")
-    line_no = _bounded(F.col(line_col), 10**LINE_DIGITS, line_col)
-    seq = (_lit(origin) * _lit(10**ORIGIN_DIGITS) + file_no * _lit(10**LINE_DIGITS) + line_no).cast(
-        f"decimal({SEQ_DIGITS},0)"
-    )
-    return joined.withColumn(SEQ, seq).drop("_file_no"), True
-
-
-def first_key(t: Column, seq: Column | None, packed: bool = True) -> Column:
-    """Order key whose minimum is the earliest time, then the lowest seq."""
-    if seq is None:
-        return t
-    if packed:
-        return F.when(t.isNotNull(), t.cast("decimal(5,0)") * _lit(10**SEQ_DIGITS) + seq)
-    return F.when(t.isNotNull(), F.struct(t.alias("t"), seq.alias("s")))
-
-
-def last_key(t: Column, seq: Column | None, packed: bool = True, t_max: int = 99_999) -> Column:
-    """Order key whose minimum is the latest time, then the lowest seq."""
-    if seq is None:
-        return -t
-    if packed:
-        return F.when(t.isNotNull(), (_lit(t_max) - t).cast("decimal(5,0)") * _lit(10**SEQ_DIGITS) + seq)
-    return F.when(t.isNotNull(), F.struct((-t).alias("t"), seq.alias("s")))
+
+def first_key(t: Column, seq: Column | None) -> Column:
+    """Order key within a source whose minimum is the earliest time, then the lowest number; null without a time."""
+    return _key(t, seq)
+
+
+def last_key(t: Column, seq: Column | None) -> Column:
+    """Order key within a source whose minimum is the latest time, then the lowest number; null without a time."""
+    return _key(-t, seq)

@@ -5,10 +5,12 @@ before its first space.  First and Last are the measure at the row with the
 smallest and largest time of day; by default the time comes from the
 measurement ID, so midnight (``2400``) is the last reading of its date.
 Min and Max skip nulls and NaN; First and Last keep whatever value the
-boundary row has.  All four aggregates run in one ``groupBy().agg()``, which
-Spark executes as a partial (map-side) and a final hash aggregate around a
-single shuffle on the group key, so a hot station never lands whole in one
-task before it is reduced.
+boundary row has.
+
+Readings are reduced in two steps: first each station-day's readings of one
+source (a file), combined before the shuffle so that a hot station never lands
+whole in one task; then the few rows left for each station-day.  The plan is the
+same for any number of files.
 """
 
 from __future__ import annotations
@@ -58,20 +60,44 @@ def skip_nan(value: Column) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
-def extremes(
-    value: Column,
-    t: Column,
-    seq: Column | None,
-    names: list[str],
-    packed: bool = True,
-) -> list[Column]:
-    """The four summary aggregates of ``value`` ordered by ``t`` then ``seq``."""
+def extremes(value: Column, t: Column, seq: Column | None, names: list[str]) -> list[Column]:
+    """The four summary aggregates of ``value`` ordered by ``t`` then ``seq``, within one source."""
     lo, hi, first, last = names
     return [
         F.min(skip_nan(value)).alias(lo),
         F.max(skip_nan(value)).alias(hi),
-        F.min_by(value, sq.first_key(t, seq, packed)).alias(first),
-        F.min_by(value, sq.last_key(t, seq, packed)).alias(last),
+        F.min_by(value, sq.first_key(t, seq)).alias(first),
+        F.min_by(value, sq.last_key(t, seq)).alias(last),
+    ]
+
+
+def by_source(parsed: DataFrame, keys: tuple[str, ...], values: dict[str, Column], t: Column, more: tuple[Column, ...] = ()) -> DataFrame:
+    """One row for each group and source: the ``values``' aggregates, and the times of its first and last reading.
+
+    Aggregates are named ``lo_<value>``, ``hi_<value>``, ``first_<value>`` and
+    ``last_<value>``.  ``more`` adds aggregates of the caller.
+    """
+    source, seq = sq.place(parsed)
+    aggregates = [F.min(t).alias("first_t"), F.max(t).alias("last_t"), *more]
+    for name, value in values.items():
+        aggregates += extremes(value, t, seq, [f"{kind}_{name}" for kind in ("lo", "hi", "first", "last")])
+    return parsed.groupBy(*keys, source.alias(sq.SOURCE)).agg(*aggregates)
+
+
+def boundary(t: str, sign: int) -> Column:
+    """Order key across sources: the time ``t``, the latest first if ``sign`` is -1, then the source; null without a time."""
+    return F.when(F.col(t).isNotNull(), F.struct((F.col(t) * sign).alias("t"), F.col(sq.SOURCE).alias("source")))
+
+
+def over_sources(name: str, names: list[str], among: Column | None = None) -> list[Column]:
+    """The aggregates of value ``name`` over all sources of :func:`by_source`, or ``among`` some."""
+    own = lambda x: x if among is None else F.when(among, x)
+    lo, hi, first, last = names
+    return [
+        F.min(own(F.col(f"lo_{name}"))).alias(lo),
+        F.max(own(F.col(f"hi_{name}"))).alias(hi),
+        F.min_by(f"first_{name}", own(boundary("first_t", 1))).alias(first),
+        F.min_by(f"last_{name}", own(boundary("last_t", -1))).alias(last),
     ]
 
 
@@ -79,21 +105,14 @@ def summarize(
     parsed: DataFrame,
     measure: str = C.DEFAULT_MEASURE,
     label: str | None = None,
-    packed: bool = True,
     keys: tuple[str, ...] = SUMMARY_KEYS,
 ) -> DataFrame:
     """The default query stage over parsed rows (station, Date, time_24h, measure).
 
-    A ``_seq`` column, when present, breaks ties between equal times.
+    The columns ``_source`` and ``_seq``, when present, break ties between equal times.
     """
-    seq = F.col(sq.SEQ) if sq.SEQ in parsed.columns else None
-    names = summary_columns(measure, label)
-    return parsed.groupBy(*keys).agg(*extremes(F.col(measure), F.col(C.TIME_24H), seq, names, packed))
-
-
-def with_file_sequence(df: DataFrame, origin: int = 0) -> tuple[DataFrame, bool]:
-    """Readings with ``_seq`` from ``(source_file, line_no)``."""
-    return sq.file_line_sequence(df, C.SOURCE_FILE, C.LINE_NO, origin=origin)
+    days = by_source(parsed, keys, {"v": F.col(measure)}, F.col(C.TIME_24H))
+    return days.groupBy(*keys).agg(*over_sources("v", summary_columns(measure, label)))
 
 
 def daily_summary(
@@ -114,18 +133,16 @@ def daily_summary(
     prepare.check_measure(readings.columns, measure)
     keep = [c for c in (C.SOURCE_FILE, C.LINE_NO) if c in readings.columns] if sequenced else []
     projected = prepare.select_measure(readings, measure, keep=keep)
-    packed = True
     if len(keep) == 2:
-        projected, packed = with_file_sequence(projected)
-        projected = projected.drop(C.SOURCE_FILE, C.LINE_NO)
+        projected = sq.file_line_sequence(projected)
     parser = prepare.parse_times if order == ID_ORDER else prepare.parse_clock_times
-    return summarize(parser(projected), measure, label, packed)
+    return summarize(parser(projected), measure, label)
 
 
-def sequenced_summary(rows: DataFrame, measure: str, packed: bool, order: str = ID_ORDER, label: str | None = None) -> DataFrame:
-    """Summary of rows that already carry station, timestamp, ID, measure and ``_seq``."""
+def sequenced_summary(rows: DataFrame, measure: str, order: str = ID_ORDER, label: str | None = None) -> DataFrame:
+    """Summary of rows that already carry station, timestamp, ID, measure and their place."""
     parser = prepare.parse_times if order == ID_ORDER else prepare.parse_clock_times
-    return summarize(parser(rows.select(C.STATION, C.TIMESTAMP, C.MEASUREMENT_ID, measure, sq.SEQ)), measure, label, packed)
+    return summarize(parser(rows.select(C.STATION, C.TIMESTAMP, C.MEASUREMENT_ID, measure, *sq.PLACE)), measure, label)
 
 
 def min_max(summary: DataFrame, label: str = "temp") -> DataFrame:
@@ -189,23 +206,19 @@ def union_summaries(parts: dict[str, DataFrame], source_col: str = "source") ->
     return out
 
 
-def long_form(
-    readings: DataFrame,
-    measures: tuple[str, ...] = C.MEASURES,
-    packed: bool = True,
-) -> DataFrame:
+def long_form(readings: DataFrame, measures: tuple[str, ...] = C.MEASURES) -> DataFrame:
     """Every measure's summary per station-day, one row per measure.
 
-    All measures are aggregated in the same single pass over the readings
-    (one shuffle), then unpivoted with ``stack``, instead of one job per
-    measure.  Expects ``_seq`` and the station, timestamp and ID columns.
+    All measures are aggregated in the same pass over the readings, then
+    unpivoted with ``stack``, instead of one job per measure.  Expects the
+    station, timestamp and ID columns and the rows' place.
     """
-    parsed = prepare.parse_times(readings.select(C.STATION, C.TIMESTAMP, C.MEASUREMENT_ID, *measures, sq.SEQ))
-    t, seq = F.col(C.TIME_24H), F.col(sq.SEQ)
+    parsed = prepare.parse_times(readings.select(C.STATION, C.TIMESTAMP, C.MEASUREMENT_ID, *measures, *sq.PLACE))
+    days = by_source(parsed, SUMMARY_KEYS, {str(i): F.col(m) for i, m in enumerate(measures)}, F.col(C.TIME_24H))
     aggs = []
-    for i, m in enumerate(measures):
-        aggs += extremes(F.col(m), t, seq, [f"_lo{i}", f"_hi{i}", f"_fi{i}", f"_la{i}"], packed)
-    wide = parsed.groupBy(C.STATION, C.DATE).agg(*aggs)
+    for i in range(len(measures)):
+        aggs += over_sources(str(i), [f"_lo{i}", f"_hi{i}", f"_fi{i}", f"_la{i}"])
+    wide = days.groupBy(*SUMMARY_KEYS).agg(*aggs)
     stack_args = ", ".join(f"'{m}', _lo{i}, _hi{i}, _fi{i}, _la{i}" for i, m in enumerate(measures))
     return wide.selectExpr(
         C.STATION, C.DATE, f"stack({len(measures)}, {stack_args}) as (measure, Min, Max, First, Last)"

@@ -37,11 +37,12 @@ def summary_csv_job(
     """Summarise, sort by Date text then station and write headed CSV; returns the summary.
 
     The measure is checked against the schema before any row is read.  The
-    rows returned are the computed ones: CSV text cannot tell an empty name
-    from a missing one.
+    rows are computed once and kept as a table, from which the CSV is written:
+    CSV text cannot tell an empty name from a missing one.
     """
     prepare.check_measure(readings.columns, measure)
-    result = summary.sort_by_date_text(summary.daily_summary(readings, measure, order=order, label=label))
+    result = tables.kept(summary.daily_summary(readings, measure, order=order, label=label), "summary_rows")
+    result = summary.sort_by_date_text(result)
     sinks.write_summary_csv(result, out_dir, summary.header_label(measure, label))
     return result
 
@@ -102,7 +103,7 @@ def union_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Main-load and late summaries appended, each tagged with its source."""
     main = summary.daily_summary(tables.readings(spark, root))
     lr = sq.number_sequence(tables.late_readings(spark, root), "arrival_no")
-    late_sum = summary.sequenced_summary(lr, C.DEFAULT_MEASURE, packed=True)
+    late_sum = summary.sequenced_summary(lr, C.DEFAULT_MEASURE)
     return summary.union_summaries({"readings": main, "late_readings": late_sum})
 
 
@@ -119,8 +120,7 @@ def monthly_station_report(spark: SparkSession, root: str) -> DataFrame:
 def all_measures_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every measure's daily summary in long form, from one pass."""
     r = tables.readings(spark, root).select(C.STATION, C.TIMESTAMP, C.MEASUREMENT_ID, *C.MEASURES, C.SOURCE_FILE, C.LINE_NO)
-    seqd, packed = summary.with_file_sequence(r)
-    return summary.long_form(seqd, C.MEASURES, packed)
+    return summary.long_form(sq.file_line_sequence(r))
 
 
 # ---- single stages ---------------------------------------------------------------------
@@ -219,8 +219,7 @@ def out_of_range_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def midnight_order_diff(spark: SparkSession, root: str) -> DataFrame:
     r = tables.readings(spark, root).select(*ROW_COPY)
-    seqd, packed = summary.with_file_sequence(r)
-    return audit.midnight_order_diff(seqd, packed)
+    return audit.midnight_order_diff(sq.file_line_sequence(r))
 
 
 def measure_check(spark: SparkSession, root: str) -> DataFrame:
@@ -254,10 +253,8 @@ def late_summary_changes(spark: SparkSession, root: str) -> DataFrame:
 def summary_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Build the summary table from readings, merge late rows, return the table."""
     table = new_work_dir(spark, "summary_table")
-    main, packed = late.sequenced_main(tables.readings(spark, root))
-    summary_table.build(spark, table, merge.summary_state(main, C.DEFAULT_MEASURE, packed))
-    late_rows = late.sequenced_late(tables.late_readings(spark, root), C.DEFAULT_MEASURE, packed)
-    summary_table.merge_late(spark, table, merge.summary_state(late_rows, C.DEFAULT_MEASURE, packed))
+    summary_table.build(spark, table, merge.summary_state(late.sequenced_main(tables.readings(spark, root))))
+    summary_table.merge_late(spark, table, merge.summary_state(late.sequenced_late(tables.late_readings(spark, root))))
     return summary_table.read_summary(spark, table)
 
 
@@ -286,7 +283,7 @@ def lenient_cast(spark: SparkSession, root: str) -> DataFrame:
 
 def lines_summary(rows: DataFrame, measure: str = C.DEFAULT_MEASURE, order: str = summary.ID_ORDER) -> DataFrame:
     """Daily summary of typed line rows, ties to the smallest line_id."""
-    return summary.sequenced_summary(sq.number_sequence(rows, "line_id"), measure, packed=True, order=order)
+    return summary.sequenced_summary(sq.number_sequence(rows, "line_id"), measure, order)
 
 
 def lines_daily_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -304,8 +301,8 @@ def csv_files_summary(spark: SparkSession, path: str) -> DataFrame:
     headers = csvfiles.file_headers(spark, path)
     L.require_measure(headers)
     bound = L.join_headers(L.filled_lines(csvfiles.file_lines(spark, path)), L.feed_headers(headers))
-    rows = L.typed(L.bind_text(bound)).withColumnRenamed("line_id", sq.SEQ)
-    result = summary.sort_by_date_text(summary.sequenced_summary(rows, C.DEFAULT_MEASURE, packed=False))
+    rows = L.typed(L.bind_text(bound), keep=("line_id",)).select("*", "line_id.*")
+    result = summary.sort_by_date_text(tables.kept(summary.sequenced_summary(rows, C.DEFAULT_MEASURE), "summary_rows"))
     sinks.write_summary_csv(result, new_work_dir(spark, "csv_files_summary"))
     return result
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.operators.sequence import SEQ, SOURCE
 from almanac.session import new_work_dir
 
 #: Stands in no line, so that the reader leaves lines whole.
@@ -34,8 +35,14 @@ def file_headers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``feed, line_no, line_id, line`` for the lines after each header; ``line_id`` orders by file name, then line."""
+    """``feed, line_no, line_id, line`` for the lines after each header.
+
+    ``line_id`` is a line's place: ``_source`` orders by file name, then by the
+    blocks of a large file, and ``_seq`` within a block.
+    """
     lines = spark.read.schema("line string").csv(path, header=True, sep=NO_SEPARATOR, quote="", escape="", lineSep="\n", nullValue="\u0001")
     lines = lines.select("line", "_metadata", F.monotonically_increasing_id().alias("line_no"))
-    place = F.struct("_metadata.file_name", "_metadata.file_path", "_metadata.file_block_start", "line_no")
+    block = F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")
+    source = F.concat_ws("\u0000", "_metadata.file_name", "_metadata.file_path", block)
+    place = F.struct(source.alias(SOURCE), F.col("line_no").alias(SEQ))
     return lines.select(F.col("_metadata.file_path").alias("feed"), "line_no", place.alias("line_id"), "line")

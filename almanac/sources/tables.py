@@ -13,6 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almanac.session import new_work_dir
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -37,3 +39,10 @@ def logger_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def reading_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "reading_lines")
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """The rows written once to the session's work folder and read back, for results that several steps need."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -31,10 +31,9 @@ def test_merge_ties_prefer_main_load(spark):
 
 def test_summary_table_merge_equals_merged_summary(spark, sf001, scratch):
     table = os.path.join(scratch, "t")
-    main, packed = late.sequenced_main(tables.readings(spark, sf001))
-    summary_table.build(spark, table, merge.summary_state(main, "air_temperature", packed))
-    lrows = late.sequenced_late(tables.late_readings(spark, sf001), "air_temperature", packed)
-    summary_table.merge_late(spark, table, merge.summary_state(lrows, "air_temperature", packed))
+    summary_table.build(spark, table, merge.summary_state(late.sequenced_main(tables.readings(spark, sf001))))
+    lrows = late.sequenced_late(tables.late_readings(spark, sf001))
+    summary_table.merge_late(spark, table, merge.summary_state(lrows))
     got = summary_table.read_summary(spark, table)
     exp = late.merged_daily_summary(tables.readings(spark, sf001), tables.late_readings(spark, sf001))
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
@@ -43,11 +42,10 @@ def test_summary_table_merge_equals_merged_summary(spark, sf001, scratch):
 
 def test_failed_merge_leaves_table_unchanged(spark, sf001, scratch):
     table = os.path.join(scratch, "t")
-    main, packed = late.sequenced_main(tables.readings(spark, sf001))
-    summary_table.build(spark, table, merge.summary_state(main, "air_temperature", packed))
+    summary_table.build(spark, table, merge.summary_state(late.sequenced_main(tables.readings(spark, sf001))))
     before = summary_table.read_summary(spark, table).collect()
-    lrows = late.sequenced_late(tables.late_readings(spark, sf001), "air_temperature", packed)
-    bad = merge.summary_state(lrows, "air_temperature", packed).withColumn("lo", F.raise_error(F.lit("made-up failure")).cast("double"))
+    lrows = late.sequenced_late(tables.late_readings(spark, sf001))
+    bad = merge.summary_state(lrows).withColumn("lo", F.raise_error(F.lit("made-up failure")).cast("double"))
     with pytest.raises(Exception):
         summary_table.merge_late(spark, table, bad)
     after = summary_table.read_summary(spark, table).collect()

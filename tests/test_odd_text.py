@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions import csvtext, numbers, timestamps
 from almanac.operators import merge, summary
+from almanac.operators import sequence as sq
 from almanac.plans import summary_table
 from almanac.sources import lines as L
 from almanac.streaming import lines as SL
@@ -82,7 +83,7 @@ def test_lines_wait_for_their_header_on_an_ordinary_session(spark, scratch):
 def test_a_merge_does_not_hide_a_later_micro_batch(spark, scratch):
     def state(value: float, line: int):
         rows = readings_df(spark, [reading("A", "12/31/2016 01:00:00 AM", value, "A201612310100", line)])
-        return merge.summary_state(rows.withColumn("_seq", F.col("line_no").cast("decimal(33,0)")))
+        return merge.summary_state(sq.number_sequence(rows, "line_no"))
 
     table = f"{scratch}/table"
     summary_table.build(spark, table, state(5.0, 1))

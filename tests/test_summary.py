@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from almanac.operators import prepare, summary
-from almanac.operators import sequence as sq
 from almanac.plans import stages
 
 from .conftest import clock_text, measurement_id, reading, readings_df
@@ -99,15 +98,14 @@ def test_ties_go_to_the_smallest_file_and_line(spark):
     assert out[3] == 9.0  # line 4 before line 7
 
 
-def test_struct_key_fallback_matches_packed_key(spark):
-    rows = golden_rows() + [reading("Oak Street Weather Station", "12/30/2016 01:00:00 AM", 99.0, "OakStreetWeatherStation201612300100", 1, "0.csv")]
-    df = readings_df(spark, rows)
-    packed = summary.daily_summary(df)
-    projected = prepare.select_measure(df, keep=["source_file", "line_no"])
-    seqd = projected.withColumn(sq.SEQ, F.struct("source_file", "line_no")).drop("source_file", "line_no")
-    fallback = summary.summarize(prepare.parse_times(seqd), packed=False)
-    assert as_map(packed) == as_map(fallback)
-    assert as_map(packed)[("Oak Street Weather Station", "12/30/2016")][2] == 99.0
+def test_ties_between_many_files_and_odd_line_numbers(spark):
+    """The first file by name wins, then the lowest line, negative and very large numbers included."""
+    st, d = "Many Files Weather Station", "01/06/2017"
+    rows = [reading(st, clock_text(d, 1), float(i), measurement_id(st, d, 1), i, f"{i % 211:03}.csv") for i in range(1, 2000)]
+    rows += [reading(st, clock_text(d, 1), value, measurement_id(st, d, 1), line, "000.csv") for value, line in ((-5.0, -(2**63)), (-6.0, 2**63 - 1), (-7.0, 0))]
+    rows += [reading(st, clock_text(d, 2), value, measurement_id(st, d, 2), line, "000.csv") for value, line in ((8.5, 2**63 - 1), (9.5, 10**15))]
+    for df in (readings_df(spark, rows), readings_df(spark, rows[::-1]).repartition(7)):
+        assert as_map(summary.daily_summary(df))[(st, d)] == (-7.0, 1999.0, -5.0, 9.5)
 
 
 def test_nulls_nan_and_all_null_days(spark):
@@ -174,12 +172,14 @@ def test_identity_stages_expose_rows(spark):
     assert parsed.count() == df.count()
 
 
-def test_summary_plan_has_one_exchange_and_no_python(spark):
-    df = readings_df(spark, golden_rows())
-    plan = summary.daily_summary(df)._jdf.queryExecution().executedPlan().toString()
-    assert "SortAggregate" not in plan
+def test_readings_are_combined_before_the_first_of_two_exchanges(spark, scratch):
+    readings_df(spark, golden_rows()).write.parquet(f"{scratch}/readings")
+    plan = summary.daily_summary(spark.read.parquet(f"{scratch}/readings"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("HashAggregate") >= 2
+    # From the scan upwards: what happens to readings before they are shuffled.
+    steps = [name for line in reversed(plan.splitlines()) for name in ("HashAggregate", "SortAggregate", "Sort ", "Exchange", "Join") if f" {name}" in line.replace("- ", " ").replace("+", " ")]
+    assert steps[:3] == ["HashAggregate", "Exchange", "HashAggregate"]
+    assert steps.count("Exchange") == 2 and "Join" not in steps
 
 
 def test_widest_ranges_top_k_with_ties(spark):
