@@ -1,10 +1,15 @@
-"""Runs of lines that already stand earlier in the corpus.
+"""Runs of lines that already stand earlier in the corpus, by winnowing.
 
 A run is long enough with ``words`` words, be it a single line, or with ``run``
-lines, however short.  Every line opens and closes a shortest such run, none of
-more than ``run`` lines, and these cover any longer run that two places share.
-Equal ones are brought together by their hashes; all but the first place are
-deleted, and overlapping runs join into one longer deletion.
+lines, however short.  Blank lines between its lines belong to a run but count for
+nothing.  Every line opens and closes a shortest such run, none of more than
+``run`` lines, and these cover any longer run that two places share.
+
+The shortest runs are the windows of the winnowing: the line with the smallest
+hash in each is its fingerprint, which any copy of the run has too.  Runs whose
+fingerprint stands at one place only are out.  The others are extended to whole
+runs and brought together by these; all but the first place are deleted, and
+overlapping runs join into one longer deletion.
 """
 
 from __future__ import annotations
@@ -34,19 +39,30 @@ def repeated_lines(docs: DataFrame, run: int = 3, words: int = 20) -> DataFrame:
             """The run, unless it is too short or stays long enough without its first and without its last line."""
             part = F.slice(lines, start + 1, size)
             longer = enough(start, size - 1) & enough(start + 1, size - 1)
-            found = F.struct(start.alias("start"), F.lit(size).alias("size"), F.xxhash64(part["hash1"]).alias("run1"), F.hash(part["hash2"]).alias("run2"))
-            return F.when((start + size <= F.size(lines)) & enough(start, size) & ~longer, found)
+            mark = F.array_min(F.transform(part, lambda x: F.struct(x["hash1"].alias("hash"), x["at"].alias("at"))))
+            found = F.struct(
+                part[0]["at"].alias("start"), part[size - 1]["at"].alias("end"), mark.alias("mark"),
+                F.xxhash64(part["hash1"]).alias("run1"), F.hash(part["hash2"]).alias("run2"),
+            )
+            return F.when((start >= 0) & (start + size <= F.size(lines)) & enough(start, size) & ~longer, found)
 
         starts = F.sequence(F.lit(0), F.size(lines) - 1)
         return F.filter(F.flatten(F.transform(starts, lambda i: F.array(*(shortest(i, k) for k in range(1, run + 1))))), lambda x: x.isNotNull())
 
-    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(x).alias("hash1"), F.hash(x).alias("hash2"), F.regexp_count(x, F.lit(WORD)).alias("words")))
-    runs = stored(docs.where("text is not null").select("doc_id", *ROW_KEY, F.inline(once(lines, runs_of))), "line_runs")
+    lines = F.transform(
+        F.split("text", "\n"),
+        lambda x, i: F.struct(F.xxhash64(x).alias("hash1"), F.hash(x).alias("hash2"), F.regexp_count(x, F.lit(WORD)).alias("words"), i.alias("at")),
+    )
+    filled = F.filter(lines, lambda x: x["words"] > 0)
+    runs = docs.where("text is not null").select("doc_id", *ROW_KEY, F.inline(once(filled, runs_of)))
+    runs = stored(runs.select("*", F.col("mark.hash").alias("finger"), F.xxhash64(*ROW_KEY, "mark.at").alias("finger_at")).drop("mark"), "line_runs")
+    again = runs.groupBy("finger").agg(F.min("finger_at").alias("one"), F.max("finger_at").alias("other")).where("one < other")
+    runs = runs.join(again.select("finger"), "finger", "left_semi")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", *ROW_KEY, "start")
     key = ["run1", "run2"]
     first = runs.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = runs.join(first, key).where(place > F.col("first"))
-    covered = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("size") - 1)))
+    covered = F.flatten(F.collect_set(F.sequence("start", "end")))
     return later.groupBy(*ROW_KEY).agg(F.array_distinct(covered).alias("repeated"))
 
 

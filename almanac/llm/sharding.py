@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.llm.shared import ROW_KEY, packed, stored
@@ -24,8 +24,8 @@ def assign_shards(docs: DataFrame, limit: int) -> DataFrame:
 
     The texts of a shard take at most ``limit`` bytes.  A text longer than that
     has a shard of its own, ``big-`` and its hash.  Equal rows have equal hashes;
-    where these alone exceed the limit, they are spread over numbered parts
-    ``bits-part`` of about the limit at random.  Null texts take no bytes.
+    where these alone exceed the limit, each task numbers its own and deals as many
+    as surely fit to a part of its own, ``bits-task-part``.  Null texts take no bytes.
     Columns ``shard`` and ``n_bytes`` of the input are replaced.
     """
     size = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
@@ -54,13 +54,15 @@ def assign_shards(docs: DataFrame, limit: int) -> DataFrame:
     for length in lengths:
         own = directory.where(F.length("cell") == length)
         parts.append(found.join(own, F.substring("bits", 1, length) == F.col("cell")))
-    part = F.floor(F.rand(7) * F.ceil(F.col("shard_bytes") / limit)).cast("string")
-    named = F.when(F.col("shard_bytes") > limit, F.concat_ws("-", "shard", part)).otherwise(F.col("shard"))
-    big = rows.where(F.col("bytes") > limit).select("row", "bytes", F.concat(F.lit("big-"), "bits").alias("name"))
+    named = rows.where(F.col("bytes") > limit).select("row", "bytes", F.concat(F.lit("big-"), "bits").alias("name"))
     for each in parts:
-        big = big.unionByName(each.select("row", "bytes", named.alias("name")))
+        named = named.unionByName(each.where(F.col("shard_bytes") <= limit).select("row", "bytes", F.col("shard").alias("name")))
+        full = each.where(F.col("shard_bytes") > limit).withColumn("task", F.spark_partition_id())
+        number = F.row_number().over(Window.partitionBy("shard", "task").orderBy("row_key2")) - 1
+        part = F.floor(number / F.floor(F.lit(limit) / F.greatest("bytes", F.lit(1))))
+        named = named.unionByName(full.select("row", "bytes", F.concat_ws("-", "shard", "task", part).alias("name")))
     own = [c for c in docs.columns if c not in ("shard", "n_bytes")]
-    return big.select(*(F.col("row")[c].alias(c) for c in own), F.col("name").alias("shard"), F.col("bytes").alias("n_bytes"))
+    return named.select(*(F.col("row")[c].alias(c) for c in own), F.col("name").alias("shard"), F.col("bytes").alias("n_bytes"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

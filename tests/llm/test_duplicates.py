@@ -66,14 +66,17 @@ def test_repeated_lines_equal_all_runs(docs):
     ids = Counter(r.doc_id for r in docs.collect())
     one = docs.where(docs.doc_id.isin([i for i, n in ids.items() if i is not None and n == 1]))
     passage, short = " ".join(f"p{i}" for i in range(25)), " ".join(f"q{i}" for i in range(12))
+    breaks = ["Title one\n\n\n\nBody one", "Title two\n\n\n\nBody two", "k1\n\nk2\n \n\nk3\nk4", "k0\n\nk1\n\nk2\n \n\nk3\n\nk5", "k1\nk2\nk3"]
     texts = [f"a\n{passage}\nb\n{short}\n{short} r", f"c\n{passage}\nb\nd", passage, f"{short}\ne", f"{short}\n{short} r", f"f\n{passage}", "b\n" + passage]
-    one = one.unionByName(docs.sparkSession.createDataFrame([(9000 + i, t) for i, t in enumerate(texts)], "doc_id long, text string"), allowMissingColumns=True)
+    one = one.unionByName(docs.sparkSession.createDataFrame([(9000 + i, t) for i, t in enumerate(texts + breaks)], "doc_id long, text string"), allowMissingColumns=True)
     seen, wanted = set(), {}
     for r in sorted(one.collect(), key=lambda r: r.doc_id):
         lines, gone = (r.text.split("\n") if r.text is not None else []), set()
         for i, j in itertools.combinations(range(len(lines) + 1), 2):
-            run = tuple(lines[i:j])
-            if j - i >= 3 or sum(len(split(x)) for x in run) >= 20:
+            run = tuple(x for x in lines[i:j] if split(x))
+            if not split(lines[i]) or not split(lines[j - 1]):
+                continue
+            if len(run) >= 3 or sum(len(split(x)) for x in run) >= 20:
                 gone |= set(range(i, j)) if run in seen else set()
                 seen.add(run)
         text = None if r.text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
@@ -82,6 +85,7 @@ def test_repeated_lines_equal_all_runs(docs):
     assert {r.doc_id: (r.text, r.n_lines_removed) for r in found.collect()} == wanted
     assert sum(n for _, n in wanted.values()) >= 25
     assert [wanted[9000 + i][0] for i in range(len(texts))] == ["\n".join(x) for x in (texts[0].split("\n"), "cd", "", [short, "e"], "", "f", "b")]
+    assert [wanted[9000 + len(texts) + i][0] for i in range(len(breaks))] == [*breaks[:3], "k0\n\n\nk5", ""]
     whole = without_repeated_lines(docs)
     assert whole.count() == docs.count()
     assert whole.columns[: len(docs.columns)] == docs.columns

@@ -86,10 +86,22 @@ def test_shards_fit_and_only_full_ones_are_split(docs, limit, scratch):
         assert r.n_bytes == len((r.text or "").encode())
         size[r.shard] += r.n_bytes
     plain = {s: n for s, n in size.items() if set(s) <= {"0", "1"}}
-    assert all(n <= limit for n in plain.values())
+    assert all(n <= limit for s, n in size.items() if not s.startswith("big-"))
     assert all(n > limit for s, n in size.items() if s.startswith("big-"))
     assert not any(a != b and b.startswith(a) for a in plain for b in plain)
     if limit == 5_000:
         write_shards(rows, f"{scratch}/shards")
         assert docs.sparkSession.read.parquet(f"{scratch}/shards").count() == len(found)
     assert assign_shards(docs.limit(0), limit).count() == 0
+
+
+def test_shards_of_equal_rows_fit(spark):
+    """Four hundred equal rows, more than a shard may hold, beside others."""
+    rows = [(1, "x" * 50)] * 400 + [(None, "y" * 30)] * 100 + [(i, "z" * (i % 90)) for i in range(2, 200)]
+    found = assign_shards(spark.createDataFrame(rows, "doc_id long, text string").repartition(7), 1000).collect()
+    size = Counter()
+    for r in found:
+        size[r.shard] += r.n_bytes
+    assert len(found) == len(rows)
+    assert max(size.values()) <= 1000
+    assert len(size) < 80
