@@ -19,13 +19,20 @@ from pyspark.sql import functions as F
 
 from almanac.llm.shared import ROW_KEY, keyed, once, packed, stored
 
-#: Words stand between blanks; in scripts without blanks, two Chinese or Japanese characters or four of Thai, Lao, Burmese or Khmer count as one.
-WORD = (
+#: Words stand between blanks.
+WORD = r"[^\x20\x09-\x0D]+"
+#: In scripts without blanks, two Chinese or Japanese characters or four of Thai, Lao, Burmese or Khmer count as one.
+UNSPACED_WORD = (
     r"[\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF]{1,2}|[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF]{1,4}"
     r"|[^\x20\x09-\x0D\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF]+"
 )
 
 
+def word_count(line: Column) -> Column:
+    """The slow pattern only reads lines with a character from the first to the last of these scripts."""
+    return F.when(line.rlike(r"[\u0E00-\uFAFF]"), F.regexp_count(line, F.lit(UNSPACED_WORD))).otherwise(F.regexp_count(line, F.lit(WORD)))
+
+
 def repeated_lines(docs: DataFrame, run: int = 3, words: int = 20) -> DataFrame:
     """``(row keys, repeated)``: places (from 0) of lines to delete, for documents that have any."""
 
@@ -37,25 +44,28 @@ def repeated_lines(docs: DataFrame, run: int = 3, words: int = 20) -> DataFrame:
 
         def shortest(start: Column, size: int) -> Column:
             """The run, unless it is too short or stays long enough without its first and without its last line."""
-            part = F.slice(lines, start + 1, size)
             longer = enough(start, size - 1) & enough(start + 1, size - 1)
-            mark = F.array_min(F.transform(part, lambda x: F.struct(x["hash1"].alias("hash"), x["at"].alias("at"))))
-            found = F.struct(
-                part[0]["at"].alias("start"), part[size - 1]["at"].alias("end"), mark.alias("mark"),
-                F.xxhash64(part["hash1"]).alias("run1"), F.hash(part["hash2"]).alias("run2"),
-            )
-            return F.when((start >= 0) & (start + size <= F.size(lines)) & enough(start, size) & ~longer, found)
+            return F.when((start >= 0) & (start + size <= F.size(lines)) & enough(start, size) & ~longer, F.struct(F.slice(lines, start + 1, size).alias("run")))
 
         starts = F.sequence(F.lit(0), F.size(lines) - 1)
         return F.filter(F.flatten(F.transform(starts, lambda i: F.array(*(shortest(i, k) for k in range(1, run + 1))))), lambda x: x.isNotNull())
 
     lines = F.transform(
         F.split("text", "\n"),
-        lambda x, i: F.struct(F.xxhash64(x).alias("hash1"), F.hash(x).alias("hash2"), F.regexp_count(x, F.lit(WORD)).alias("words"), i.alias("at")),
+        lambda x, i: F.struct(F.xxhash64(x).alias("hash1"), F.hash(x).alias("hash2"), word_count(x).alias("words"), i.alias("at")),
     )
     filled = F.filter(lines, lambda x: x["words"] > 0)
     runs = docs.where("text is not null").select("doc_id", *ROW_KEY, F.inline(once(filled, runs_of)))
-    runs = stored(runs.select("*", F.col("mark.hash").alias("finger"), F.xxhash64(*ROW_KEY, "mark.at").alias("finger_at")).drop("mark"), "line_runs")
+    # Lines compare by their first hash first.
+    mark = F.array_min("run")
+    runs = stored(
+        runs.select(
+            "doc_id", *ROW_KEY, F.get("run", F.lit(0))["at"].alias("start"), F.element_at("run", -1)["at"].alias("end"),
+            F.xxhash64("run.hash1").alias("run1"), F.hash("run.hash2").alias("run2"),
+            mark["hash1"].alias("finger"), F.xxhash64(*ROW_KEY, mark["at"]).alias("finger_at"),
+        ),
+        "line_runs",
+    )
     again = runs.groupBy("finger").agg(F.min("finger_at").alias("one"), F.max("finger_at").alias("other")).where("one < other")
     runs = runs.join(again.select("finger"), "finger", "left_semi")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", *ROW_KEY, "start")
