@@ -20,6 +20,10 @@ from almanac.operators import sequence as sq
 from almanac.operators.summary import SUMMARY_KEYS, boundary, by_source, over_sources
 
 STATE_COLUMNS = ("n", "lo", "hi", "first_k", "first_v", "last_k", "last_v")
+_KEY = f"struct<at: struct<t: bigint, source: string>, within: {sq.KEY_TYPE}>"
+STATE_SCHEMA = (
+    f"{C.STATION} string, {C.DATE} string, n bigint, lo double, hi double, first_k {_KEY}, first_v double, last_k {_KEY}, last_v double"
+)
 VALUE_COLUMNS = ("min_temp", "max_temp", "first_temp", "last_temp")
 
 

@@ -25,6 +25,8 @@ SEQ = "_seq"
 PLACE = (SOURCE, SEQ)
 #: Farther apart than any two 64-bit sequence numbers.
 STRIDE = Decimal(2**64)
+#: What Spark makes of a time times ``STRIDE`` plus a number.
+KEY_TYPE = "decimal(28,0)"
 
 
 def number_sequence(df: DataFrame, col: str, origin: int = 0) -> DataFrame:

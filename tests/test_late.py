@@ -40,6 +40,23 @@ def test_summary_table_merge_equals_merged_summary(spark, sf001, scratch):
     assert got.count() == got.select("station_name", "Date").distinct().count()
 
 
+def test_files_of_untouched_days_stay(spark, scratch):
+    """Made-up readings of three days and one unreadable date, then late ones for the second day and a new one."""
+    def state(days, values):
+        rows = [reading("Pier", clock_text(d, 1) if "/" in d else d, v, "Pier201701010100", i) for i, (d, v) in enumerate(zip(days, values))]
+        return merge.summary_state(late.sequenced_main(readings_df(spark, rows)))
+
+    table = os.path.join(scratch, "t")
+    summary_table.build(spark, table, state(["01/01/2017", "01/02/2017", "01/03/2017", "soon"], [1.0, 2.0, 3.0, 4.0]))
+    before = summary_table.day_folders(spark, table)
+    summary_table.merge_late(spark, table, state(["01/02/2017", "01/09/2017"], [-5.0, 9.0]))
+    after = summary_table.day_folders(spark, table)
+    assert {d for d in before if before[d] == after[d]} == {"2017-01-01", "2017-01-03", "other"}
+    assert set(after) - set(before) == {"2017-01-09"}
+    lows = {r["Date"]: r["min_temp"] for r in summary_table.read_summary(spark, table).collect()}
+    assert lows == {"01/01/2017": 1.0, "01/02/2017": -5.0, "01/03/2017": 3.0, "soon": 4.0, "01/09/2017": 9.0}
+
+
 def test_failed_merge_leaves_table_unchanged(spark, sf001, scratch):
     table = os.path.join(scratch, "t")
     summary_table.build(spark, table, merge.summary_state(late.sequenced_main(tables.readings(spark, sf001))))
