@@ -87,7 +87,8 @@ def bind_text(bound: DataFrame, names: tuple[str, ...] = C.STANDARD_HEADER) -> D
         pos = POS_PREFIX + C.snake(h)
         return _text_at(F.col(pos)) if pos in have else field(h)
 
-    return bound.where("_well_formed").select("line_id", "feed", "line_no", *[text(h).alias(C.snake(h)) for h in names])
+    place = [c for c in ("line_id", "feed", "line_no", "batch") if c in have]
+    return bound.where("_well_formed").select(*place, *[text(h).alias(C.snake(h)) for h in names])
 
 
 def typed(

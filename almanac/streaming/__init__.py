@@ -1,10 +1,9 @@
-"""Structured Streaming over arriving CSV lines and late readings.
+"""Structured Streaming over arriving CSV text and late readings.
 
-Lines arrive as files of ``(line_id, feed, line_no, line, batch)`` rows,
-``batch`` numbering the upload the file belongs to.  A stateful step keyed
-by feed remembers each feed's header, so data lines are bound by name even
-when their header came in an earlier micro-batch.  Stateful steps keyed by
-station-day or station-day key keep small partial aggregates, never raw
-rows, and nothing is dropped as late: no watermark is used, because lines
+Uploads of CSV lines, or CSV files as they land in a folder, are first loaded into
+a table of typed readings, each line bound by its own header (:mod:`lines`).
+Streams over that table keep running summaries with Spark's own aggregation, or
+release whole station-days once they hold enough readings (:mod:`summaries`,
+:mod:`days`).  Nothing is dropped as late: no watermark is used, because lines
 arrive newest first and a day closes by count, not by time.
 """

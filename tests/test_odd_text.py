@@ -14,7 +14,6 @@ from almanac.operators import sequence as sq
 from almanac.plans import summary_table
 from almanac.sources import lines as L
 from almanac.streaming import lines as SL
-from almanac.streaming import summaries
 from tests.conftest import reading, readings_df
 
 
@@ -75,8 +74,8 @@ def test_lines_wait_for_their_header_on_an_ordinary_session(spark, scratch):
     for batch in (1, 2, 3):
         own = spark.createDataFrame([r for r in rows if r[4] == batch], SL.LINE_STREAM_SCHEMA)
         own.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
-        summaries.run_available(SL.typed_stream(SL.read_line_files(spark, f"{scratch}/landing")), f"{scratch}/out", f"{scratch}/checkpoint")
-    found = spark.read.parquet(f"{scratch}/out").collect()
+        SL.load_readings(SL.read_line_files(spark, f"{scratch}/landing"), f"{scratch}/loaded")
+    found = SL.loaded_readings(spark, f"{scratch}/loaded").collect()
     assert sorted((r.line_id, r.air_temperature) for r in found) == [(2, 2.5), (3, 3.5), (4, 4.5)]
 
 

@@ -6,8 +6,12 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from almanac import columns as C
+from almanac.operators import prepare, summary
+from almanac.sources import sinks
+from almanac.streaming import days
 from almanac.streaming import lines as SL
 from almanac.streaming import summaries as SS
 
@@ -53,11 +57,16 @@ def folders(scratch):
     return {k: os.path.join(scratch, k) for k in ("landing", "out", "ck", "out2", "ck2")}
 
 
+def load(spark, folder):
+    """Load what has landed in ``folder``; returns the stream of all readings loaded."""
+    SL.load_readings(SL.read_line_files(spark, folder), f"{folder}-loaded")
+    return SL.stream_readings(spark, f"{folder}-loaded")
+
+
 def run_closed(spark, f):
-    rows = SL.typed_stream(SL.read_line_files(spark, f["landing"]))
-    SS.run_available(SS.count_closed(rows), f["out"], f["ck"])
+    SS.run_available(SS.count_closed(load(spark, f["landing"])), f["out"], f["ck"])
     released = spark.read.parquet(f["out"]) if os.path.exists(f["out"]) else None
-    flushed = SS.flush_pending(spark, f["ck"])
+    flushed = SS.flush_pending(spark, f["ck"], SL.loaded_readings(spark, f["landing"] + "-loaded"))
     return released, flushed
 
 
@@ -78,7 +87,7 @@ def test_release_at_24_and_25_flush_23(spark, folders):
 def test_whole_rows_of_open_days_are_left_at_the_end(spark, folders):
     lines = day_lines("a", "Oak", "01/01/2020", range(24)) + day_lines("a", "Ash", "01/01/2020", range(5))
     land(folders["landing"], [[("a", HEADER)] + lines[:20], lines[20:26], lines[26:]])
-    SS.run_available(SS.count_closed_rows(SL.typed_stream(SL.read_line_files(spark, folders["landing"]))), folders["out"], folders["ck"])
+    SS.run_available(SS.count_closed_rows(load(spark, folders["landing"])), folders["out"], folders["ck"])
     released, left = spark.read.parquet(folders["out"]), SS.pending_rows(spark, folders["ck"])
     assert [r["station_name"] for r in released.collect()] == ["Oak"] * 24
     assert sorted((r["station_name"], r["v"]) for r in left.collect()) == [("Ash", float(h)) for h in range(5)]
@@ -88,11 +97,11 @@ def test_rows_without_a_day_key_stay_out_of_the_state(spark, folders):
     # Readings whose ID was cut off, made up for this test.
     cut = [("a", line.replace(measurement_id("Elm", "01/01/2020", h), "" if h % 2 else "Elm")) for h, (_, line) in enumerate(day_lines("a", "Elm", "01/01/2020", range(24)))]
     land(folders["landing"], [[("a", HEADER)] + cut[:20], cut[20:] + day_lines("a", "Ash", "01/01/2020", range(5))])
-    typed = SL.typed_stream(SL.read_line_files(spark, folders["landing"]))
+    typed = load(spark, folders["landing"])
     SS.run_available(SS.count_closed_rows(typed), folders["out"], folders["ck"])
-    SS.run_available(SS.rows_without_day(typed), folders["out2"], folders["ck2"])
+    dayless = SS.rows_without_day(SL.loaded_readings(spark, folders["landing"] + "-loaded"))
     assert [r["station_name"] for r in SS.pending_rows(spark, folders["ck"]).collect()] == ["Ash"] * 5
-    assert sorted((r["station_name"], r["v"]) for r in spark.read.parquet(folders["out2"]).collect()) == [("Elm", float(h)) for h in range(24)]
+    assert sorted((r["station_name"], r["v"]) for r in dayless.collect()) == [("Elm", float(h)) for h in range(24)]
 
 
 def test_row_after_release_reopens_the_day(spark, folders):
@@ -114,11 +123,11 @@ def test_header_in_an_earlier_batch_and_restart(spark, folders):
         day_lines("f1", "Elm", "01/03/2017", range(20, 24)),
     ]
     land(folders["landing"], batches[:2])
-    rows = SL.typed_stream(SL.read_line_files(spark, folders["landing"]))
+    rows = load(spark, folders["landing"])
     SS.run_available(SS.count_closed(rows), folders["out"], folders["ck"])
     # land the rest as later files, then resume from the same checkpoint
     _land_more(folders["landing"], batches, start=3)
-    rows = SL.typed_stream(SL.read_line_files(spark, folders["landing"]))
+    rows = load(spark, folders["landing"])
     SS.run_available(SS.count_closed(rows), folders["out"], folders["ck"])
     got = sorted((r["station_name"], r["batch"], r["n"]) for r in spark.read.parquet(folders["out"]).collect())
     assert got == [("Elm", 4, 24), ("Oak", 2, 24)]
@@ -147,9 +156,73 @@ def test_running_summary_equals_batch_in_both_orders(spark, folders):
         folder = os.path.join(folders["landing"], order)
         seq = list(reversed(lines)) if order == "newest" else lines
         land(folder, [[("f1", HEADER), *seq[:12]], seq[12:]])
-        rows = SL.typed_stream(SL.read_line_files(spark, folder))
-        SS.run_available(SS.running_summary(rows), folders[key], folders["ck" if key == "out" else "ck2"])
-        final = SS.latest(spark.read.parquet(folders[key]), [C.STATION, C.DATE]).collect()
-        assert len(final) == 1
+        running = SS.running_summary(load(spark, folder))
+        assert "Python" not in running._jdf.queryExecution().logical().toString()
+        SS.run_updates(running, folders[key], folders["ck" if key == "out" else "ck2"])
+        assert len(os.listdir(folders[key])) == 2
+        final = SS.latest(spark, folders[key], [C.STATION, C.DATE]).collect()
         temps = {h: float((h * 7) % 11) for h in range(24)}
-        assert (final[0]["lo"], final[0]["hi"], final[0]["first_v"], final[0]["last_v"]) == (0.0, 10.0, temps[1], temps[0])
+        assert [tuple(r) for r in final] == [("Oak", "01/04/2017", 0.0, 10.0, temps[1], temps[0])]
+
+
+def test_open_rows_of_a_day_meet_in_one_row(spark, folders):
+    """Made-up readings of one day, some with a cut-off ID and some with another station's ID."""
+    rows = day_lines("a", "Elm", "01/01/2020", range(1, 6))
+    rows[0] = ("a", rows[0][1].replace(measurement_id("Elm", "01/01/2020", 1), ""))
+    rows[1] = ("a", rows[1][1].replace("Elm20200101", "Oak20200101"))
+    land(folders["landing"], [[("a", HEADER)] + rows[:3], rows[3:]])
+    released, flushed = run_closed(spark, folders)
+    assert [tuple(r) for r in flushed.collect()] == [("Elm", "01/01/2020", 1.0, 5.0, 2.0, 5.0, 5)]
+
+
+def counted(parsed):
+    return parsed.groupBy(C.STATION, C.DATE).agg(F.count("*").alias("n"), F.sum(C.DEFAULT_MEASURE).alias("total"))
+
+
+def upper_case(rows):
+    return prepare.parse_times(rows).withColumn(C.STATION, F.upper(C.STATION))
+
+
+@pytest.mark.parametrize("parser, query, wanted", [
+    (prepare.parse_times, summary.summarize, {("Oak", 0.0, 23.0, 1.0, 0.0), ("Ash", 0.0, 4.0, 1.0, 0.0), ("Elm", 7.0, 7.0, None, None)}),
+    (upper_case, counted, {("OAK", 24, 276.0), ("ASH", 5, 10.0), ("ELM", 1, 7.0)}),
+])
+def test_stages_of_the_caller_run_over_released_and_open_days(spark, scratch, parser, query, wanted):
+    # Made-up days: one that fills in the second upload, one that stays open, and a reading without an ID.
+    lines = day_lines("a", "Oak", "01/01/2020", range(24)) + day_lines("a", "Ash", "01/01/2020", range(5))
+    lines.append(("a", data_line("Elm", "01/01/2020", 7, 7.0).replace(measurement_id("Elm", "01/01/2020", 7), "")))
+    land(f"{scratch}/landing", [[("a", HEADER)] + lines[:20], lines[20:]])
+    load(spark, f"{scratch}/landing")
+    for _ in range(2):  # again without new lines: nothing changes
+        days.run_stages(spark, f"{scratch}/landing-loaded", f"{scratch}/out", parser, query)
+        released = spark.read.parquet(f"{scratch}/out/days").drop("batch", C.DATE)
+        left = spark.read.parquet(f"{scratch}/out/open").drop(C.DATE)
+        assert [r[0].upper() for r in released.collect()] == ["OAK"]
+        assert {tuple(r) for r in released.unionByName(left).collect()} == wanted
+
+
+def csv_file(folder, name, header, rows, at):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join([",".join(header), *(",".join(r.get(h, "") for h in header) for r in rows)]) + "\n")
+    os.utime(os.path.join(folder, name), (at, at))
+
+
+def test_csv_files_with_different_headers_arrive_over_several_runs(spark, scratch):
+    """Made-up files of 24 and 30 readings; the second and third file complete and reopen a day."""
+    def row(station, hour, temp):
+        return {"Station Name": station, "Measurement Timestamp": clock_text("01/02/2017", hour), "Air Temperature": temp, "Measurement ID": measurement_id(station, "01/02/2017", hour), "Extra": "x"}
+
+    names = ["Station Name", "Measurement Timestamp", "Air Temperature", "Measurement ID"]
+    folder = f"{scratch}/arriving"
+    csv_file(folder, "a.csv", names, [row("Oak", h, str(h)) for h in range(20)], 1_600_000_001)
+    csv_file(folder, "b.csv", ["Extra", *names[::-1]], [row("Oak", h, str(h)) for h in range(20, 24)] + [row("Elm", 3, "ERR")], 1_600_000_002)
+    read = lambda: sorted(map(tuple, sinks.read_summary_csv(spark, [f"{scratch}/summary/days/*", f"{scratch}/summary/open"]).collect()))
+    days.summarise_csv_folder(spark, folder, scratch)
+    oak, elm = ("Oak", "01/02/2017", 0.0, 23.0, 1.0, 0.0), ("Elm", "01/02/2017", None, None, None, None)
+    assert read() == [elm, oak]
+    csv_file(folder, "c.csv", names[::-1], [row("Oak", 5, "-7.5"), row("Elm", 3, "2"), row("Elm", 4, "1")], 1_600_000_003)
+    days.summarise_csv_folder(spark, folder, scratch)
+    assert read() == [("Elm", "01/02/2017", 1.0, 2.0, None, 1.0), oak[:2] + (-7.5,) * 4, oak]
+    files = [f for _, _, fs in os.walk(f"{scratch}/summary/days") for f in fs if f.startswith("part-")]
+    assert files and all(f.endswith(".csv") for f in files)
