@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from almanac import columns as C
 from almanac.functions import timestamps as ts
 from almanac.operators import merge
+from almanac.sources.tables import kept
 
 DAY = "day"
 OTHER_DATES = "other"
@@ -70,11 +71,15 @@ def _write_manifest(spark: SparkSession, table: str, folders: dict[str, str], ba
     return number
 
 
+def _with_day(state: DataFrame) -> DataFrame:
+    return state.withColumn(DAY, F.coalesce(F.date_format(ts.calendar_date(C.DATE), "yyyy-MM-dd"), F.lit(OTHER_DATES)))
+
+
 def _write_days(spark: SparkSession, table: str, state: DataFrame) -> dict[str, str]:
     """Write a state's rows, a folder a day, and return these folders by day."""
     written = f"days/{uuid.uuid4().hex}"
-    day = F.coalesce(F.date_format(ts.calendar_date(C.DATE), "yyyy-MM-dd"), F.lit(OTHER_DATES))
-    state.withColumn(DAY, day).repartition(DAY).write.partitionBy(DAY).parquet(f"{table}/{written}")
+    # Adaptive execution puts small days together in a task and splits large ones.
+    _with_day(state).hint("rebalance", DAY).write.partitionBy(DAY).parquet(f"{table}/{written}")
     fs, root, _ = _fs(spark, f"{table}/{written}")
     names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
     return {name.removeprefix(f"{DAY}="): f"{written}/{name}" for name in names}
@@ -96,14 +101,11 @@ def build(spark: SparkSession, table: str, state: DataFrame) -> int:
 
 
 def merge_late(spark: SparkSession, table: str, late_state: DataFrame, batch_id: int | None = None) -> int:
-    """Merge late rows' state by (station_name, Date), updating or inserting.
-
-    The late state is written first: its folders name the days to merge.
-    """
-    current, late = day_folders(spark, table), _write_days(spark, table, late_state)
-    held = _read_days(spark, table, [folder for day, folder in current.items() if day in late])
-    merged = merge.combine(held, _read_days(spark, table, list(late.values())), "full")
-    return _write_manifest(spark, table, current | _write_days(spark, table, merged), batch_id)
+    """Merge late rows' state by (station_name, Date), updating or inserting."""
+    current, late = day_folders(spark, table), kept(late_state, "late_state")
+    touched = {r[DAY] for r in _with_day(late).select(DAY).distinct().collect()}
+    held = _read_days(spark, table, [folder for day, folder in current.items() if day in touched])
+    return _write_manifest(spark, table, current | _write_days(spark, table, merge.combine(held, late, "full")), batch_id)
 
 
 def merge_batch(spark: SparkSession, table: str, batch_id: int, late_state: DataFrame) -> int | None:
