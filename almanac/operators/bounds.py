@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac import columns as C
@@ -21,6 +21,18 @@ PHYSICAL_BOUNDS = {
 }
 
 
+def is_outside(measure: str, low: float, high: float | None) -> Column:
+    """Whether the measure's value is out of bounds; false for null and NaN."""
+    value = F.col(measure)
+    outside = value < low if high is None else (value < low) | (value > high)
+    return F.coalesce(outside & ~F.isnan(value), F.lit(False))
+
+
+def is_faulty(bounds: Mapping[str, tuple[float, float | None]] = PHYSICAL_BOUNDS) -> Column:
+    """Whether any of a reading's measures is out of bounds."""
+    return F.greatest(*(is_outside(m, *limits) for m, limits in bounds.items()))
+
+
 def out_of_range(readings: DataFrame, bounds: Mapping[str, tuple[float, float | None]] = PHYSICAL_BOUNDS) -> DataFrame:
     """One row per reading and measure outside its bounds; nulls and NaN are never outside.
 
@@ -28,9 +40,7 @@ def out_of_range(readings: DataFrame, bounds: Mapping[str, tuple[float, float |
     """
 
     def offence(measure: str, low: float, high: float | None):
-        value = F.col(measure)
-        outside = value < low if high is None else (value < low) | (value > high)
-        return F.when(outside & ~F.isnan(value), F.struct(F.lit(measure).alias("measure"), value.alias("value")))
+        return F.when(is_outside(measure, low, high), F.struct(F.lit(measure).alias("measure"), F.col(measure).alias("value")))
 
     offences = F.array_compact(F.array(*[offence(m, *limits) for m, limits in bounds.items()]))
     return readings.select(C.SOURCE_FILE, C.LINE_NO, C.STATION, C.TIMESTAMP, F.inline(offences))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac import columns as C
-from almanac.operators import audit, bounds, coverage, current, late, merge, monthly, outages, prepare, profile, summary
+from almanac.operators import audit, bounds, coverage, current, late, loading, merge, monthly, outages, prepare, profile, summary
 from almanac.operators import sequence as sq
 from almanac.plans import stages, summary_table
 from almanac.session import new_work_dir
@@ -340,6 +340,41 @@ def csv_sink(spark: SparkSession, root: str) -> DataFrame:
     return sinks.csv_data_lines(spark, out)
 
 
+# ---- adding to the readings table -------------------------------------------------------
+
+
+def load_feeds(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Append the lines of CSV feeds to the readings table at ``table``, no reading time twice; returns counts per feed.
+
+    Malformed lines go to ``quarantine``.  The table is written last, so a job
+    that failed can run again, and a second run loads nothing.
+    """
+    readings = spark.read.parquet(table)
+    classified = tables.kept(loading.classified_lines(lines, readings), "classified_lines")
+    of_class = lambda name: classified.where(F.col("class") == name)
+    of_class(loading.MALFORMED).select("line_id", "feed", "line_no", "line").write.mode("overwrite").parquet(quarantine)
+    new = of_class(loading.LOADED).withColumn(C.SOURCE_FILE, F.col("feed"))
+    _append(new, readings, table)
+    return loading.class_counts(lines, classified)
+
+
+def backfill(spark: SparkSession, exports: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Append the exported readings that fill holes in the table at ``table``; returns them.
+
+    Exports with an impossible value go to ``quarantine``.  The table is written
+    last, and a second run adds nothing.
+    """
+    readings = spark.read.parquet(table)
+    new = tables.kept(loading.missing_readings(exports, readings), "missing_readings")
+    exports.where(bounds.is_faulty()).write.mode("overwrite").parquet(quarantine)
+    _append(new, readings, table)
+    return new
+
+
+def _append(new: DataFrame, readings: DataFrame, table: str) -> None:
+    new.select(*(F.col(f.name).cast(f.dataType) for f in readings.schema)).write.mode("append").parquet(table)
+
+
 # ---- custom stages ---------------------------------------------------------------------
 
 
