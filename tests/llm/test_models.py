@@ -78,3 +78,20 @@ def test_near_duplicate_removal_leaves_one_of_repeated_and_nameless_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     left = [(r.doc_id, r.text[0]) for r in corpus_pipeline.unlike_documents(spark, docs, "").collect()]
     assert sorted(left, key=str) == [(1, "a"), (2, "c"), (4, "d"), (None, "b")]
+
+
+def test_the_pipeline_takes_odd_and_empty_tables(spark, scratch):
+    """Missing ids and texts, empty and very long ones, repeated rows and clashing column names, then no rows at all."""
+    ship_package(spark)
+    docs = spark.createDataFrame(documents(), SCHEMA)
+    labels = spark.createDataFrame([(i * 3, i % 2, None, "x") for i in range(60)], "doc_id long, quality int, toxic int, text string")
+    items = spark.createDataFrame([("a", None), (None, "w1 w2"), ("b", "no such words " * 9)], "item_id string, text string")
+    for name, limit in (("odd", 10_000), ("empty", 0)):
+        for table, rows in (("documents", docs), ("labels", labels), ("benchmark", items)):
+            rows.limit(limit).write.parquet(f"{scratch}/{name}/{table}.parquet")
+    found = corpus_pipeline.run(spark, f"{scratch}/odd").collect()
+    given = {(r.doc_id, r.text) for r in docs.collect()}
+    assert 0 < len(found) < len(given)
+    assert len({(r.doc_id, tuple(r.ids)) for r in found}) == len(found)
+    assert {r.doc_id for r in found} <= {i for i, _ in given}
+    assert corpus_pipeline.run(spark, f"{scratch}/empty").count() == 0
