@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from almanac.llm.shared import ROW_KEY, keyed, once, packed, stored
 
-#: Digits, ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Digits, ASCII letters and everything beyond ASCII.  Java matches this many times faster than the same set by exclusion.
+WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
 
 
 def word_list(text: str) -> Column:
