@@ -2,8 +2,9 @@
 
 Jobs that write intermediate tables, CSV folders or streaming checkpoints
 put them under the folder the cluster names in ``spark.checkpoint.dir``.
-A session without that setting (a laptop or a test) gets a fresh local
-folder, set once for the session.
+A local session without that setting (a laptop or a test) gets a fresh local
+folder, set once for the session; on a cluster its absence is an error, since
+executors and driver share no local folder.
 """
 
 from __future__ import annotations
@@ -57,6 +58,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="almanac-work-")
         spark.conf.set(CHECKPOINT_CONF, root)
