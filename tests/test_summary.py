@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from almanac.operators import prepare, summary
 from almanac.plans import stages
