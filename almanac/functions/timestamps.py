@@ -46,6 +46,12 @@ def station_day_key(mid: Column | str) -> Column:
     return F.when(F.length(m) >= 4, F.left(m, F.length(m) - 4))
 
 
+def station_id(mid: Column | str) -> Column:
+    """The ID without its date and time, its last twelve characters; null if nothing is left."""
+    m = _col(mid)
+    return F.when(F.length(m) > 12, F.left(m, F.length(m) - 12))
+
+
 def id_date(mid: Column | str) -> Column:
     """The eight characters before the ID's time, when they are all digits."""
     m = _col(mid)
@@ -68,19 +74,32 @@ def _clock_fields(ts: Column | str) -> dict[str, Column]:
     part = {name: F.substring(t, start, length) for name, (start, length) in CLOCK_FIELDS.items()}
     hour12 = part["hour"].try_cast("int")
     hour24 = (hour12 % 12) + F.when(part["half"] == "PM", 12).otherwise(0)
-    valid = (
-        t.rlike(CLOCK_PATTERN)
-        & hour12.between(1, 12)
-        & F.try_make_timestamp_ntz(
-            part["year"].try_cast("int"),
-            part["month"].try_cast("int"),
-            part["day"].try_cast("int"),
-            hour24,
-            part["minute"].try_cast("int"),
-            part["second"].try_cast("int"),
-        ).isNotNull()
+    time = F.try_make_timestamp_ntz(
+        part["year"].try_cast("int"),
+        part["month"].try_cast("int"),
+        part["day"].try_cast("int"),
+        hour24,
+        part["minute"].try_cast("int"),
+        part["second"].try_cast("int"),
     )
-    return {**part, "hour24": hour24, "valid": valid}
+    valid = t.rlike(CLOCK_PATTERN) & hour12.between(1, 12) & time.isNotNull()
+    return {**part, "hour24": hour24, "time": time, "valid": valid}
+
+
+def clock_time(ts: Column | str) -> Column:
+    """A readable clock timestamp as a time without zone, else null."""
+    f = _clock_fields(ts)
+    return F.when(f["valid"], f["time"])
+
+
+def hour_number(time: Column) -> Column:
+    """The clock hour of a time without zone, counted from the start of 1970."""
+    return F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)
+
+
+def hour_start(hours: str) -> Column:
+    """The start of an hour counted from 1970, without a time zone; takes an SQL expression."""
+    return F.expr(f"timestampadd(HOUR, {hours}, timestamp_ntz'1970-01-01 00:00:00')")
 
 
 def clock_seconds(ts: Column | str) -> Column:

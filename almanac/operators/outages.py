@@ -8,18 +8,13 @@ hour between neighbours is then an outage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac import columns as C
 from almanac.functions import timestamps as ts
 
 
-def _hour_start(hours: str) -> Column:
-    """The start of an hour counted from 1970, without a time zone."""
-    return F.expr(f"timestampadd(HOUR, {hours}, timestamp_ntz'1970-01-01 00:00:00')")
-
-
 def station_gap_runs(readings: DataFrame) -> DataFrame:
     """``station_id, gap_start, gap_end, hours`` for every run of hours without a reading.
 
@@ -43,7 +38,7 @@ def station_gap_runs(readings: DataFrame) -> DataFrame:
     steps = covered.unionByName(outside).withColumn("before", before).where("at - before > 1")
     return steps.select(
         "station_id",
-        _hour_start("before + 1").alias("gap_start"),
-        _hour_start("at").alias("gap_end"),
+        ts.hour_start("before + 1").alias("gap_start"),
+        ts.hour_start("at").alias("gap_end"),
         (F.col("at") - F.col("before") - 1).cast("long").alias("hours"),
     )

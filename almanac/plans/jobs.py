@@ -1,8 +1,8 @@
 """Named jobs over a folder of tables.
 
 Each function takes a session and the folder holding ``readings``,
-``late_readings``, ``logger_readings`` and ``reading_lines`` (as Parquet), runs the whole job
-over every row, and returns the result as a DataFrame.  Jobs that must
+``late_readings``, ``logger_readings``, ``reading_lines`` and ``station_sites``
+(as Parquet), runs the whole job over every row, and returns the result as a DataFrame.  Jobs that must
 write output (CSV folders, quarantine and summary tables) write it under a
 fresh folder in the session's work area and return what they wrote.
 """
@@ -13,7 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac import columns as C
-from almanac.operators import audit, bounds, coverage, current, late, loading, merge, monthly, outages, prepare, profile, summary
+from almanac.operators import (
+    areas,
+    audit,
+    bounds,
+    coverage,
+    current,
+    hourly,
+    late,
+    loading,
+    merge,
+    monthly,
+    neighbours,
+    outages,
+    prepare,
+    profile,
+    rain,
+    summary,
+)
 from almanac.operators import sequence as sq
 from almanac.plans import stages, summary_table
 from almanac.session import new_work_dir
@@ -117,6 +134,11 @@ def monthly_station_report(spark: SparkSession, root: str) -> DataFrame:
     return monthly.monthly_station_report(tables.readings(spark, root))
 
 
+def area_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily air temperature of each stretch of shore, from its stations' lows and highs."""
+    return areas.area_daily_summary(tables.readings(spark, root), tables.station_sites(spark, root))
+
+
 def all_measures_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every measure's daily summary in long form, from one pass."""
     r = tables.readings(spark, root).select(C.STATION, C.TIMESTAMP, C.MEASUREMENT_ID, *C.MEASURES, C.SOURCE_FILE, C.LINE_NO)
@@ -201,6 +223,16 @@ def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile.hourly_profile(tables.readings(spark, root))
 
 
+def hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    """An unbroken hourly air temperature series per station, missing hours interpolated."""
+    return hourly.hourly_series(tables.readings(spark, root))
+
+
+def rain_events(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's rain events with their rainfall and strongest gust."""
+    return rain.rain_events(tables.readings(spark, root))
+
+
 # ---- audits ----------------------------------------------------------------------------
 
 
@@ -217,6 +249,12 @@ def out_of_range_readings(spark: SparkSession, root: str) -> DataFrame:
     return bounds.out_of_range(tables.readings(spark, root).unionByName(tables.logger_readings(spark, root)))
 
 
+def logger_neighbour_check(spark: SparkSession, root: str) -> DataFrame:
+    """Unchecked logger temperatures beside what nearby stations reported in the same hour."""
+    loaded, sites = tables.readings(spark, root), tables.station_sites(spark, root)
+    return neighbours.neighbour_check(tables.logger_readings(spark, root), loaded, sites)
+
+
 def midnight_order_diff(spark: SparkSession, root: str) -> DataFrame:
     r = tables.readings(spark, root).select(*ROW_COPY)
     return audit.midnight_order_diff(sq.file_line_sequence(r))

@@ -1,7 +1,7 @@
 """Reference SQL for DuckDB stating what each batch job returns.
 
-Each ``sql/<name>.sql`` file is a query over views named ``readings``,
-``late_readings`` and ``reading_lines``; tests compare the Spark job with
+Each ``sql/<name>.sql`` file is a query over views named like the tables of
+:mod:`almanac.sources.tables`; tests compare the Spark job with
 it.  Jobs whose result SQL cannot state (streams, CSV text parsing) are
 tested against brute-force Python instead.
 """

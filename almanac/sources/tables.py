@@ -4,7 +4,8 @@
 name and line each came from.  ``late_readings`` holds rows that arrived
 after the main load, with an arrival number.  ``reading_lines`` holds raw CSV
 text, one line per row, grouped into feeds.  ``logger_readings`` holds rows as
-the stations' loggers export them, not yet checked.
+the stations' loggers export them, not yet checked.  ``station_sites`` registers
+where stations stand.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ def logger_readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "logger_readings")
 
 
+def station_sites(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "station_sites")
+
+
 def reading_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "reading_lines")
 
