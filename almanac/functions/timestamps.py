@@ -82,14 +82,13 @@ def _clock_fields(ts: Column | str) -> dict[str, Column]:
         part["minute"].try_cast("int"),
         part["second"].try_cast("int"),
     )
-    valid = t.rlike(CLOCK_PATTERN) & hour12.between(1, 12) & time.isNotNull()
-    return {**part, "hour24": hour24, "time": time, "valid": valid}
+    readable = t.rlike(CLOCK_PATTERN) & hour12.between(1, 12)
+    return {**part, "hour24": hour24, "time": F.when(readable, time), "valid": readable & time.isNotNull()}
 
 
 def clock_time(ts: Column | str) -> Column:
     """A readable clock timestamp as a time without zone, else null."""
-    f = _clock_fields(ts)
-    return F.when(f["valid"], f["time"])
+    return _clock_fields(ts)["time"]
 
 
 def hour_number(time: Column) -> Column:

@@ -25,9 +25,10 @@ def hourly_series(readings: DataFrame, measure: str = C.DEFAULT_MEASURE) -> Data
     """
     rows = readings.select(
         ts.station_id(C.MEASUREMENT_ID).alias("station_id"),
-        ts.hour_number(ts.clock_time(C.TIMESTAMP)).alias("at"),
+        ts.clock_time(C.TIMESTAMP).alias("time"),
         skip_nan(F.col(measure)).alias("value"),
     ).dropna()
+    rows = rows.select("station_id", ts.hour_number(F.col("time")).alias("at"), "value")
     hours = rows.groupBy("station_id", "at").agg(F.count("*").alias("readings"), F.avg("value").alias("value"))
     following = Window.partitionBy("station_id").orderBy("at")
     hours = hours.select("*", F.lead("at", 1).over(following).alias("next_at"), F.lead("value", 1).over(following).alias("next_value"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac import columns as C
@@ -39,6 +39,13 @@ def near_stations(sites: DataFrame, within_km: float = NEAR_KM) -> DataFrame:
     return pairs.where(_great_circle_km() <= within_km).select("station", "neighbour")
 
 
+def _medians(rows: DataFrame, *keys: str) -> DataFrame:
+    """The median ``value`` of each group and its ``size``; many small groups sort faster than they fill histograms."""
+    group = Window.partitionBy(*keys)
+    placed = rows.select(*keys, "value", F.row_number().over(group.orderBy("value")).alias("place"), F.count("*").over(group).alias("size"))
+    return placed.where("place * 2 between size and size + 2").groupBy(*keys).agg(F.avg("value").alias("value"), F.max("size").alias("size"))
+
+
 def neighbour_check(exports: DataFrame, readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Each exported air temperature with the ``neighbours`` that reported in its hour and what they lead to expect.
 
@@ -47,16 +54,14 @@ def neighbour_check(exports: DataFrame, readings: DataFrame, sites: DataFrame) -
     without a position, a readable timestamp or a reporting neighbour stay,
     with no neighbours.
     """
-    hour = ts.hour_number(ts.clock_time(C.TIMESTAMP)).alias("at")
-    value = skip_nan(F.col(C.DEFAULT_MEASURE))
-    exported = exports.select(
-        C.SOURCE_FILE, C.LINE_NO, C.STATION, C.TIMESTAMP, C.DEFAULT_MEASURE, plain_name(C.STATION).alias("station"), hour
-    )
-    reported = readings.select(plain_name(C.STATION).alias("neighbour"), hour, value.alias("value")).dropna()
-    reported = reported.groupBy("neighbour", "at").agg(F.median("value").alias("value"))
+    hour = ts.hour_number(F.col("time")).alias("at")
+    exported = exports.select(C.SOURCE_FILE, C.LINE_NO, C.STATION, C.TIMESTAMP, C.DEFAULT_MEASURE, ts.clock_time(C.TIMESTAMP).alias("time"))
+    exported = exported.select("*", plain_name(C.STATION).alias("station"), hour)
+    reported = readings.select(C.STATION, ts.clock_time(C.TIMESTAMP).alias("time"), skip_nan(F.col(C.DEFAULT_MEASURE)).alias("value")).dropna()
+    reported = _medians(reported.select(plain_name(C.STATION).alias("neighbour"), hour, "value"), "neighbour", "at")
     wanted = exported.select("station", "at").distinct().join(near_stations(sites), "station")
-    expected = wanted.join(reported, ["neighbour", "at"]).groupBy("station", "at")
-    expected = expected.agg(F.count("*").alias("neighbours"), F.median("value").alias("expected"))
+    expected = _medians(wanted.join(reported, ["neighbour", "at"]), "station", "at")
+    expected = expected.select("station", "at", F.col("size").alias("neighbours"), F.col("value").alias("expected"))
     return exported.join(expected, ["station", "at"], "left").select(
         C.SOURCE_FILE, C.LINE_NO, C.STATION, C.TIMESTAMP, C.DEFAULT_MEASURE,
         F.coalesce("neighbours", F.lit(0)).cast("long").alias("neighbours"),
