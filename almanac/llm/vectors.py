@@ -31,6 +31,8 @@ from almanac.llm.shared import components, stored
 CODES, HITS = 5, 16
 #: Directions of a half-code for the square root of the number of vectors.
 SPREAD = 10
+#: Most scores of half-codes that a task holds at once.
+SCORES = 1 << 21
 
 
 @lru_cache(maxsize=16)
@@ -67,9 +69,10 @@ def filters(vectors: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _filtered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    step = max(1, SCORES // size)
     for batch in batches:
-        for at in range(0, batch.num_rows, 512):
-            part = batch.slice(at, 512)
+        for at in range(0, batch.num_rows, step):
+            part = batch.slice(at, step)
             ids, lists = part.column("id").to_numpy(), part.column("v")
             lengths = lists.value_lengths().to_numpy()
             for dims in np.unique(lengths):
