@@ -226,3 +226,22 @@ def test_csv_files_with_different_headers_arrive_over_several_runs(spark, scratc
     assert read() == [("Elm", "01/02/2017", 1.0, 2.0, None, 1.0), oak[:2] + (-7.5,) * 4, oak]
     files = [f for _, _, fs in os.walk(f"{scratch}/summary/days") for f in fs if f.startswith("part-")]
     assert files and all(f.endswith(".csv") for f in files)
+
+
+def test_uploads_loaded_together_stay_apart(spark, folders):
+    """Made-up uploads; the first has lines whose header comes with the second."""
+    late = day_lines("b", "Elm", "01/05/2017", range(3))
+    land(folders["landing"], [[("a", HEADER), *day_lines("a", "Oak", "01/05/2017", range(4)), ("b", "x"), *late], day_lines("a", "Oak", "01/05/2017", range(4, 6))])
+    first, second = (os.path.join(folders["landing"], f"batch-000{n}.parquet") for n in (1, 2))
+    one, two = pd.read_parquet(first), pd.read_parquet(second)
+    header = one[(one["feed"] == "b") & (one["line_no"] == 1)].assign(line=HEADER, batch=2)
+    one.drop(header.index).to_parquet(first, index=False)
+    pd.concat([two, header]).to_parquet(second, index=False)
+    os.utime(first, (1_600_000_001, 1_600_000_001))
+    os.utime(second, (1_600_000_002, 1_600_000_002))
+    table = folders["landing"] + "-loaded"
+    SL.load_readings(SL.read_line_files(spark, folders["landing"], bytes_per_trigger=SL.BACKLOG_BYTES), table)
+    assert len([f for f in os.listdir(f"{table}/lines") if f.endswith(".parquet") and not f.startswith(".")]) == 1
+    uploads = sorted(f for f in os.listdir(f"{table}/readings") if f.endswith(".parquet") and not f.startswith("."))
+    assert [sorted(pd.read_parquet(f"{table}/readings/{f}")["station_name"]) for f in uploads] == [["Oak"] * 4, ["Elm"] * 3 + ["Oak"] * 2]
+    assert os.path.getmtime(f"{table}/readings/{uploads[0]}") < os.path.getmtime(f"{table}/readings/{uploads[1]}")
