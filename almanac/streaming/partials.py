@@ -10,10 +10,6 @@ as ``None`` explicitly.
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
-
 FIELDS = ("n", "lo", "hi", "first_t", "first_s", "first_v", "last_t", "last_s", "last_v")
 STATE_SCHEMA = (
     "n long, lo double, hi double, first_t long, first_s long, first_v double, last_t long, last_s long, last_v double"
@@ -22,31 +18,14 @@ EMPTY = (0, None, None, None, None, None, None, None, None)
 
 
 def _num(x):
-    if x is None:
-        return None
-    try:
-        if pd.isna(x):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return x
+    return None if x is None or x != x else x
 
 
-def of_rows(pdf: pd.DataFrame) -> tuple:
-    """Partial of a pandas frame with columns t, s (sequence) and v."""
-    v = pdf["v"]
-    finite = v[v.notna() & ~v.map(lambda x: isinstance(x, float) and math.isnan(x))]
-    lo = float(finite.min()) if len(finite) else None
-    hi = float(finite.max()) if len(finite) else None
-    timed = pdf[pdf["t"].notna()]
-    if len(timed):
-        f = timed.sort_values(["t", "s"], kind="mergesort").iloc[0]
-        lrow = timed.assign(_nt=-timed["t"]).sort_values(["_nt", "s"], kind="mergesort").iloc[0]
-        first = (int(f["t"]), int(f["s"]), _num(f["v"]))
-        last = (int(lrow["t"]), int(lrow["s"]), _num(lrow["v"]))
-    else:
-        first = last = (None, None, None)
-    return (len(pdf), lo, hi, *first, *last)
+def of_row(t, s, v) -> tuple:
+    """Partial of one row: time of day, sequence and value."""
+    t, v = _num(t), _num(v)
+    end = (None, None, None) if t is None else (int(t), int(s), v)
+    return (1, v, v, *end, *end)
 
 
 def _least(a, b):

@@ -245,3 +245,17 @@ def test_uploads_loaded_together_stay_apart(spark, folders):
     uploads = sorted(f for f in os.listdir(f"{table}/readings") if f.endswith(".parquet") and not f.startswith("."))
     assert [sorted(pd.read_parquet(f"{table}/readings/{f}")["station_name"]) for f in uploads] == [["Oak"] * 4, ["Elm"] * 3 + ["Oak"] * 2]
     assert os.path.getmtime(f"{table}/readings/{uploads[0]}") < os.path.getmtime(f"{table}/readings/{uploads[1]}")
+
+
+def test_days_are_released_after_each_upload_of_a_micro_batch(spark, folders):
+    # Made-up day that fills in upload 2 and again in upload 3, with one reading more in upload 4.
+    oak = day_lines("a", "Oak", "01/02/2017", range(24))
+    land(folders["landing"], [[("a", HEADER), *oak[:9]], oak[9:], day_lines("a", "Oak", "01/02/2017", range(24), lambda h: 50.0 + h), oak[5:6]])
+    load(spark, folders["landing"])
+    table = folders["landing"] + "-loaded"
+    SS.run_available(SS.count_closed(SL.stream_readings(spark, table, SL.BACKLOG_BYTES)), folders["out"], folders["ck"])
+    assert len([f for f in os.listdir(f"{folders['ck']}/commits") if f.isdigit()]) == 1
+    released = spark.read.parquet(folders["out"]).select("batch", "n", "lo", "hi", "first_v", "last_v")
+    assert sorted(map(tuple, released.collect())) == [(2, 24, 0.0, 23.0, 1.0, 0.0), (3, 24, 50.0, 73.0, 51.0, 50.0)]
+    flushed = SS.flush_pending(spark, folders["ck"], SL.loaded_readings(spark, table))
+    assert [(r["n"], r["lo"]) for r in flushed.collect()] == [(1, 5.0)]
