@@ -259,3 +259,15 @@ def test_days_are_released_after_each_upload_of_a_micro_batch(spark, folders):
     assert sorted(map(tuple, released.collect())) == [(2, 24, 0.0, 23.0, 1.0, 0.0), (3, 24, 50.0, 73.0, 51.0, 50.0)]
     flushed = SS.flush_pending(spark, folders["ck"], SL.loaded_readings(spark, table))
     assert [(r["n"], r["lo"]) for r in flushed.collect()] == [(1, 5.0)]
+
+
+def test_stages_see_each_release_of_a_day_alone(spark, scratch):
+    # Made-up files that each hold the same whole day, with other values, and arrive together.
+    names = ["Station Name", "Measurement Timestamp", "Air Temperature", "Measurement ID"]
+    for n in range(3):
+        rows = [dict(zip(names, ("Oak", clock_text("01/02/2017", h), str(100 * n + h), measurement_id("Oak", "01/02/2017", h)))) for h in range(24)]
+        csv_file(f"{scratch}/arriving", f"{n}.csv", names, rows, 1_600_000_000 + n)
+    days.summarise_csv_folder(spark, f"{scratch}/arriving", scratch)
+    assert len([f for f in os.listdir(f"{scratch}/summary/checkpoint/commits") if f.isdigit()]) == 1
+    rows = sinks.read_summary_csv(spark, f"{scratch}/summary/days/*").collect()
+    assert sorted(r["min_temp"] for r in rows) == [0.0, 100.0, 200.0] and sorted(r["max_temp"] for r in rows) == [23.0, 123.0, 223.0]
