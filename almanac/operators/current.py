@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from almanac import columns as C
 
 READING_COLUMNS = tuple(C.snake(h) for h in C.STANDARD_HEADER)
 READING_TIME = [C.STATION, C.TIMESTAMP]
+#: Whole readings that a task compares at once, about 100 MB.
+TASK_ROWS = 200_000
 
 
 def current_readings(readings: DataFrame, late: DataFrame) -> DataFrame:
@@ -18,17 +22,22 @@ def current_readings(readings: DataFrame, late: DataFrame) -> DataFrame:
     ``main`` for loaded rows, ``correction`` for late rows that replace some and
     ``addition`` for the other late rows.  Rows without a station or timestamp
     always stand and replace nothing.  Equal rows appear once.
+
+    Most rows have no copy, so they are dealt out by reading time before copies are
+    sought, into parts whose number grows with the readings.
     """
-    main = readings.select(*READING_COLUMNS)
     timed = F.col(C.STATION).isNotNull() & F.col(C.TIMESTAMP).isNotNull()
+    parts = readings.count() // TASK_ROWS + 1
+    main = readings.select(*READING_COLUMNS).where(timed).repartition(parts, *READING_TIME)
     last = late.where(timed).groupBy(*READING_TIME).agg(F.max(F.struct("arrival_no", *READING_COLUMNS)).alias("last"))
     last = last.select(*[F.col("last")[c].alias(c) for c in READING_COLUMNS])
     times = last.select(*READING_TIME)
-    replaced = main.select(*READING_TIME).join(times, READING_TIME, "left_semi").distinct().withColumn("replaces", F.lit(True))
+    replaced = readings.select(*READING_TIME).join(times, READING_TIME, "left_semi").distinct().withColumn("replaces", F.lit(True))
     origin = F.when(F.col("replaces"), "correction").otherwise("addition").alias("origin")
+    untimed = {"main": readings, "addition": late}
     standing = [
-        main.join(times, READING_TIME, "left_anti").select(*READING_COLUMNS, F.lit("main").alias("origin")),
+        main.join(times, READING_TIME, "left_anti").select(*READING_COLUMNS).distinct().withColumn("origin", F.lit("main")),
         last.join(replaced, READING_TIME, "left").select(*READING_COLUMNS, origin),
-        late.where(~timed).select(*READING_COLUMNS, F.lit("addition").alias("origin")),
+        *(rows.where(~timed).select(*READING_COLUMNS).distinct().withColumn("origin", F.lit(name)) for name, rows in untimed.items()),
     ]
-    return standing[0].unionByName(standing[1]).unionByName(standing[2]).distinct()
+    return reduce(DataFrame.unionByName, standing)
