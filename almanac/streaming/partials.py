@@ -4,28 +4,44 @@ A partial is ``(n, lo, hi, first_t, first_s, first_v, last_t, last_s,
 last_v)``: the row count, min and max (null and NaN skipped), and the
 boundary rows' time, sequence and value.  ``first`` is the smallest time,
 then smallest sequence; ``last`` the largest time, then smallest sequence.
-Values may be null, which pandas would turn into NaN, so nulls are carried
-as ``None`` explicitly.
+Values may be null.
 """
 
 from __future__ import annotations
 
-FIELDS = ("n", "lo", "hi", "first_t", "first_s", "first_v", "last_t", "last_s", "last_v")
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+
 STATE_SCHEMA = (
     "n long, lo double, hi double, first_t long, first_s long, first_v double, last_t long, last_s long, last_v double"
 )
-EMPTY = (0, None, None, None, None, None, None, None, None)
-
+FIELDS = tuple(field.split()[0] for field in STATE_SCHEMA.split(", "))
+#: A partial is made for each of these.
+KEYS = ["day_key", "batch", "station_name", "Date"]
+SCHEMA = "day_key string, batch long, station_name string, Date string, " + STATE_SCHEMA
+_KEEP_NULLS = pc.ScalarAggregateOptions(skip_nulls=False)
 
-def _num(x):
-    return None if x is None or x != x else x
 
+def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partials of the rows of each record batch, for ``mapInArrow``.
 
-def of_row(t, s, v) -> tuple:
-    """Partial of one row: time of day, sequence and value."""
-    t, v = _num(t), _num(v)
-    end = (None, None, None) if t is None else (int(t), int(s), v)
-    return (1, v, v, *end, *end)
+    Rows have ``KEYS``, a value ``v``, and time ``t``, sequence ``s`` and value
+    ``end``, which are null in rows without a time, as these are no boundary.
+    A day's rows mostly stand together, so this leaves few rows for each.
+    """
+    order = [(key, "ascending") for key in KEYS]
+    boundary = [(c, "first", _KEEP_NULLS) for c in ("t", "s", "end")]
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        # Rows without a time come last in both orders.
+        upward, downward = (rows.sort_by([("t", way), ("s", "ascending")]).group_by(KEYS, use_threads=False) for way in ("ascending", "descending"))
+        first = upward.aggregate([([], "count_all"), ("v", "min"), ("v", "max"), *boundary]).sort_by(order)
+        last = downward.aggregate(boundary).sort_by(order)
+        ends = ("t_first", "s_first", "end_first")
+        values = [first[c] for c in ("count_all", "v_min", "v_max", *ends)] + [last[c] for c in ends]
+        yield from pa.table([*(first[key] for key in KEYS), *values], names=[*KEYS, *FIELDS]).to_batches()
 
 
 def _least(a, b):

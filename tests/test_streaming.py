@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from almanac import columns as C
 from almanac.operators import prepare, summary
 from almanac.sources import sinks
-from almanac.streaming import days
+from almanac.streaming import days, partials
 from almanac.streaming import lines as SL
 from almanac.streaming import summaries as SS
 
@@ -271,3 +272,20 @@ def test_stages_see_each_release_of_a_day_alone(spark, scratch):
     assert len([f for f in os.listdir(f"{scratch}/summary/checkpoint/commits") if f.isdigit()]) == 1
     rows = sinks.read_summary_csv(spark, f"{scratch}/summary/days/*").collect()
     assert sorted(r["min_temp"] for r in rows) == [0.0, 100.0, 200.0] and sorted(r["max_temp"] for r in rows) == [23.0, 123.0, 223.0]
+
+
+def test_rows_of_a_day_are_put_together_before_the_state():
+    # Made-up readings: two at the same time, one without a time, and a day with neither station nor time.
+    big = (5 << 40) + 1
+    rows = [
+        ("k", 1, "Oak", "d", 4.0, 900, big + 2, 4.0), ("k", 1, "Oak", "d", None, 900, big, None), ("k", 1, "Oak", "d", 7.0, 100, big + 1, 7.0),
+        ("k", 1, "Oak", "d", -3.0, None, None, None), ("k", 2, "Oak", "d", 1.0, 900, big + 3, 1.0), ("k", 1, None, "d", 2.0, None, None, None),
+    ]
+    types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.float64()]
+    batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], [*partials.KEYS, "v", "t", "s", "end"])
+    found = [tuple(r.values()) for part in partials.of_rows(iter([batch])) for r in part.to_pylist()]
+    assert found == [
+        ("k", 1, "Oak", "d", 4, -3.0, 7.0, 100, big + 1, 7.0, 900, big, None),
+        ("k", 1, None, "d", 1, 2.0, 2.0, None, None, None, None, None, None),
+        ("k", 2, "Oak", "d", 1, 1.0, 1.0, 900, big + 3, 1.0, 900, big + 3, 1.0),
+    ]
