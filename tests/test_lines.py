@@ -129,3 +129,8 @@ def test_strict_job_fails_and_leaves_no_output(spark, sf001):
         jobs.strict_file_summary(spark, sf001)
     made = set(os.listdir(session.work_root(spark))) - before
     assert not [m for m in made if m.startswith("strict_summary") and not m.endswith(".staging")]
+
+
+def test_headers_keep_what_the_caller_knows_of_their_feed(spark):
+    lines = spark.createDataFrame([(1, "a", 1, "x,y\r", 7), (2, "a", 2, "1,2", 8)], LINE_SCHEMA + ", upload int")
+    assert [tuple(r) for r in L.feed_headers(lines, keep=("upload",)).collect()] == [("a", 7, ["x", "y"])]
