@@ -7,12 +7,13 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from almanac import columns as C
 from almanac.operators import prepare, summary
 from almanac.sources import sinks
-from almanac.streaming import days, partials
+from almanac.streaming import days, partials, processors
 from almanac.streaming import lines as SL
 from almanac.streaming import summaries as SS
 
@@ -289,3 +290,36 @@ def test_rows_of_a_day_are_put_together_before_the_state():
         ("k", 1, None, "d", 1, 2.0, 2.0, None, None, None, None, None, None),
         ("k", 2, "Oak", "d", 1, 1.0, 1.0, 900, big + 3, 1.0, 900, big + 3, 1.0),
     ]
+
+
+def test_an_open_day_takes_two_requests_to_the_state():
+    asked, kept = [], {}
+
+    class State:
+        """Keeps values in memory and notes each request."""
+
+        def __init__(self, name, *schema):
+            self.name = name
+
+        def __getattr__(self, request):
+            def answer(*value):
+                asked.append(request)
+                if request == "update":
+                    kept[self.name] = value[0]
+                elif request == "clear":
+                    kept.pop(self.name, None)
+                return kept.get(self.name)
+
+            return answer
+
+    class Handle:
+        getValueState = getMapState = State
+
+    closing = processors.CountClosedDays(24)
+    closing.init(Handle())
+    # Made-up readings of one day in three uploads: 10, 13 and 1.
+    part = lambda batch, n, v: Row(batch=batch, station_name="Oak", Date="d", **dict(zip(partials.FIELDS, (n, v, v, 100 * batch, batch, v, 100 * batch, batch, v))))
+    assert list(closing.handleInputRows(("k",), iter([part(1, 10, 3.0)]), None)) == [] and asked == ["get", "update"]
+    assert list(closing.handleInputRows(("k",), iter([part(2, 13, 1.0)]), None)) == [] and asked == ["get", "update"] * 2
+    assert [tuple(r) for r in closing.handleInputRows(("k",), iter([part(3, 1, 2.0)]), None)] == [("Oak", "d", 1.0, 3.0, 3.0, 2.0, 24, 3)]
+    assert asked[4:] == ["get", "clear"] and not kept
