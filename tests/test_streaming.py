@@ -323,3 +323,47 @@ def test_an_open_day_takes_two_requests_to_the_state():
     assert list(closing.handleInputRows(("k",), iter([part(2, 13, 1.0)]), None)) == [] and asked == ["get", "update"] * 2
     assert [tuple(r) for r in closing.handleInputRows(("k",), iter([part(3, 1, 2.0)]), None)] == [("Oak", "d", 1.0, 3.0, 3.0, 2.0, 24, 3)]
     assert asked[4:] == ["get", "clear"] and not kept
+
+
+def test_days_of_a_month_are_counted_apart_in_one_state():
+    kept = {}
+
+    class State:
+        """Keeps a value or a list in memory."""
+
+        def __init__(self, name, *schema):
+            self.name = name
+
+        def get(self):
+            return kept.get(self.name)
+
+        def exists(self):
+            return self.name in kept
+
+        def update(self, value):
+            kept[self.name] = value
+
+        def appendList(self, values):
+            kept[self.name] = kept.get(self.name, []) + values
+
+        def clear(self):
+            kept.pop(self.name, None)
+
+    class Handle:
+        getValueState = getListState = State
+
+    days, rows = processors.CountClosedDays(3), processors.CountClosedRows(3)
+    days.init(Handle())
+    rows.init(Handle())
+    part = lambda batch, day, n, v: Row(day_key=day, batch=batch, station_name="Oak", Date=day, **dict(zip(partials.FIELDS, (n, v, v, 100, batch, v, 100, batch, v))))
+    whole = lambda batch, day, n: [(batch, day, "Oak", day, "id", 1.0, 10 * batch + i) for i in range(n)]
+    frame = lambda found: pd.DataFrame(found, columns=["batch", "day_key", "station_name", "measurement_timestamp", "measurement_id", "v", "line_id"])
+    # Made-up readings: two each of days a and b, then one of a with two of c, then one of b.
+    steps = [([("a", 2), ("b", 2)], [], ["a", "b"]), ([("a", 1), ("c", 2)], ["a"], ["b", "c"]), ([("b", 1)], ["b"], ["c"])]
+    for batch, (came, released, open_days) in enumerate(steps, start=1):
+        found = list(days.handleInputRows(("m",), iter([part(batch, day, n, float(n)) for day, n in came]), None))
+        assert [(r.Date, r.n, r.batch) for r in found] == [(day, 3, batch) for day in released]
+        assert sorted(day[0] for day in kept[processors.DAYS_STATE][0]) == open_days
+        found = list(rows.handleInputRows(("m",), iter([frame([r for day, n in came for r in whole(batch, day, n)])]), None))
+        assert [day for pdf in found for day in pdf["measurement_timestamp"]] == [day for day in released for _ in range(3)]
+        assert sorted(r[0] for r in kept[processors.ROWS_STATE]) == [day for day in open_days for _ in range(2)]
